@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 FIELD_SEPARATOR = "::"
 # A base-10 integer, optionally signed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number whose fraction, if any, follows a '.'.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def strip_one_cr(line: Column) -> Column:
@@ -19,7 +19,7 @@ def strip_one_cr(line: Column) -> Column:
 
 def trim_blanks(text: Column) -> Column:
     """Remove spaces and tabs around a field."""
-    return F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(text, r"^[ \t]+|[ \t]+\z", "")
 
 
 def split_fixed(line: Column, n: int) -> list[Column]:
