@@ -14,19 +14,20 @@ The rating rows are scanned once for any number of penalties:
 
 * per movie, ``s_m = sum(r - mu)`` and ``n_m`` do not depend on lam, so the
   movie effect for every lam is ``s_m / (n_m + lam)``;
-* one aggregation per (user, third key) sums ``r - mu`` and, per lam, the
-  movie effect of each row; the movie table has one row per catalog movie
-  and is joined in by broadcast when the planner measures it small;
-* user effects sum those per user, and third-key effects need only
-  ``sum over (u, a) of [t_ua - B_ua(lam) - n_ua * b_user(lam)]``.
-
-Aggregating to (user, third key) before any join bounds the rows of one
-user by the number of distinct ages, so a hot user never floods a task.
+* one aggregation per user sums ``r - mu`` and, per lam, the movie effect
+  of each row; the movie table has one row per catalog movie and is joined
+  in by broadcast when the planner measures it small;
+* the third-key residual sum is ``t_a - sum_m n_ma b_movie - sum_u n_ua
+  b_user``, built from row counts per (movie, key) and per (user, key).
+
+Counting per (user, key) before joining the user effects bounds the rows
+of one user by the number of distinct keys, so a hot user never floods a
+join task; the aggregations combine map-side before any shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -81,12 +82,17 @@ def fit_effects(
     rating: str = "rating",
     user_key: str = "user_id",
     movie_key: str = "movie_id",
+    materialize: Callable[[str, DataFrame], DataFrame] | None = None,
 ) -> EffectModel:
     """Fit mu, movie, user and third-key effects for every penalty in ``lambdas``.
 
     ``train`` must not contain NULL ratings. mu is computed first and used as
-    a literal; everything else is lazy.
+    a literal; everything else is lazy unless ``materialize`` is given: it
+    receives each effect table by name ('movie', 'user', 'third') and
+    returns the table to continue from, typically a written copy, so that no
+    later step recomputes an earlier one.
     """
+    keep = materialize or (lambda name, df: df)
     lambdas = [float(x) for x in lambdas]
     if len(lambdas) > MAX_LAMBDAS_PER_PASS:
         raise ValueError(f"fit at most {MAX_LAMBDAS_PER_PASS} penalties per pass; split the grid")
@@ -96,43 +102,47 @@ def fit_effects(
     mu_lit = F.lit(mu if mu is not None else 0.0)
     resid = F.col(rating) - mu_lit
 
-    movie = train.groupBy(movie_key).agg(F.count("*").alias("n"), F.sum(resid).alias("s"))
+    movie = keep("movie", train.groupBy(movie_key).agg(F.count("*").alias("n"), F.sum(resid).alias("s")))
+    movie_stats = movie.select(movie_key, F.col("n").alias("_nm"), F.col("s").alias("_sm"))
 
-    with_movie = null_safe_join(
-        train.select(user_key, movie_key, third_key, resid.alias("_r")),
-        movie.select(movie_key, F.col("n").alias("_nm"), F.col("s").alias("_sm")),
-        [movie_key],
-        "left",
-    )
-    per_user_third = with_movie.groupBy(user_key, third_key).agg(
-        F.count("*").alias("n_ua"),
-        F.sum("_r").alias("t_ua"),
-        *[F.sum(F.col("_sm") / (F.col("_nm") + _lam(lambdas[k]))).alias(f"bm_{k}") for k in range(K)],
-    )
+    def movie_effect(k: int) -> Column:
+        return F.col("_sm") / (F.col("_nm") + _lam(lambdas[k]))
 
-    user_sums = per_user_third.groupBy(user_key).agg(
-        F.sum("n_ua").alias("n"),
-        F.sum("t_ua").alias("t"),
-        *[F.sum(f"bm_{k}").alias(f"bm_{k}") for k in range(K)],
+    # User effects: one aggregation over the rows, each row carrying its movie's effects.
+    with_movie = null_safe_join(train.select(user_key, movie_key, resid.alias("_r")), movie_stats, [movie_key], "left")
+    user_sums = with_movie.groupBy(user_key).agg(
+        F.count("*").alias("n"),
+        F.sum("_r").alias("t"),
+        *[F.sum(movie_effect(k)).alias(f"bm_{k}") for k in range(K)],
     )
     user_effects = [(F.col("t") - F.col(f"bm_{k}")) / (F.col("n") + _lam(lambdas[k])) for k in range(K)]
-    user = user_sums.select(user_key, "n", F.array(*user_effects).alias("effect"))
+    user = keep("user", user_sums.select(user_key, "n", F.array(*user_effects).alias("effect")))
 
-    with_user = null_safe_join(
-        per_user_third,
+    # Third-key effects from two small tables: per (movie, key) and per (user, key).
+    per_movie_third = null_safe_join(
+        train.groupBy(movie_key, third_key).agg(F.count("*").alias("_c"), F.sum(resid).alias("_t")),
+        movie_stats,
+        [movie_key],
+        "left",
+    ).select(third_key, F.col("_c").alias("_n"), "_t", *[(F.col("_c") * movie_effect(k)).alias(f"c_{k}") for k in range(K)])
+    per_user_third = null_safe_join(
+        train.groupBy(user_key, third_key).agg(F.count("*").alias("_c")),
         user.select(user_key, F.col("effect").alias("_bu")),
         [user_key],
         "left",
+    ).select(
+        third_key,
+        F.lit(0).cast("bigint").alias("_n"),
+        F.lit(0.0).alias("_t"),
+        *[(F.col("_c") * F.col("_bu")[k]).alias(f"c_{k}") for k in range(K)],
     )
-    third_sums = with_user.groupBy(third_key).agg(
-        F.sum("n_ua").alias("n"),
-        *[
-            F.sum(F.col("t_ua") - F.col(f"bm_{k}") - F.col("n_ua") * F.col("_bu")[k]).alias(f"ra_{k}")
-            for k in range(K)
-        ],
+    third_sums = per_movie_third.unionByName(per_user_third).groupBy(third_key).agg(
+        F.sum("_n").alias("n"),
+        F.sum("_t").alias("t"),
+        *[F.sum(f"c_{k}").alias(f"c_{k}") for k in range(K)],
     )
-    third_effects = [F.col(f"ra_{k}") / (F.col("n") + _lam(lambdas[k])) for k in range(K)]
-    third = third_sums.select(third_key, "n", F.array(*third_effects).alias("effect"))
+    third_effects = [(F.col("t") - F.col(f"c_{k}")) / (F.col("n") + _lam(lambdas[k])) for k in range(K)]
+    third = keep("third", third_sums.select(third_key, "n", F.array(*third_effects).alias("effect")))
 
     return EffectModel(
         lambdas=lambdas,

@@ -21,6 +21,7 @@ one task. Instead:
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators.joins import null_safe_join
 
 QUARTILES = [0.25, 0.5, 0.75]
-DEFAULT_BUCKET_BITS = 20
+MIN_BUCKET_BITS, MAX_BUCKET_BITS = 4, 28
 ORDER_TIEBREAK = ["user_id", "movie_id", "rating", "year_rated"]
 
 
@@ -47,14 +48,28 @@ def quota(n: Column, p: Fraction) -> Column:
     ).cast("bigint")
 
 
+def bucket_bits_for(n_rows: int) -> int:
+    """Hash-prefix bits that balance the two small tables of the holdout.
+
+    With B buckets per stratum the bucket-count table has about 4B rows and a
+    boundary bucket about n / (4B) rows; B near sqrt(n / 4) keeps both near
+    sqrt(n), e.g. about 500,000 rows each for a trillion ratings.
+    """
+    target = math.sqrt(max(n_rows, 1) / 4.0)
+    bits = math.ceil(math.log2(max(target, 1.0)))
+    bits = (bits + 3) // 4 * 4
+    return min(max(bits, MIN_BUCKET_BITS), MAX_BUCKET_BITS)
+
+
 @dataclass(frozen=True)
 class StrataCuts:
-    """Minimum and linearly interpolated quartiles of a frame's ratings."""
+    """Minimum and linearly interpolated quartiles of a frame's ratings, and its size."""
 
     q0: float | None
     q1: float | None
     q2: float | None
     q3: float | None
+    n: int = 0
 
     def stratum(self, rating: Column) -> Column:
         """Number of k in 1..3 with rating > qk and qk > q(k-1)."""
@@ -72,9 +87,10 @@ def strata_cuts(frame: DataFrame, rating: str = "rating") -> StrataCuts:
     row = frame.agg(
         F.min(rating).alias("q0"),
         F.percentile(F.col(rating), F.array(*[F.lit(q) for q in QUARTILES])).alias("q"),
+        F.count("*").alias("n"),
     ).first()
     qs = row["q"] or [None, None, None]
-    return StrataCuts(row["q0"], *qs)
+    return StrataCuts(row["q0"], *qs, n=row["n"])
 
 
 def approx_strata_cuts(frame: DataFrame, rating: str = "rating", accuracy: int = 10000) -> StrataCuts:
@@ -82,9 +98,10 @@ def approx_strata_cuts(frame: DataFrame, rating: str = "rating", accuracy: int =
     row = frame.agg(
         F.min(rating).alias("q0"),
         F.percentile_approx(rating, QUARTILES, accuracy).alias("q"),
+        F.count("*").alias("n"),
     ).first()
     qs = row["q"] or [None, None, None]
-    return StrataCuts(row["q0"], *qs)
+    return StrataCuts(row["q0"], *qs, n=row["n"])
 
 
 def order_hash(seed: int) -> Column:
@@ -98,7 +115,7 @@ def stratified_holdout(
     seed: int = 1,
     p: float | str | Fraction = 0.1,
     cuts: StrataCuts | None = None,
-    bucket_bits: int = DEFAULT_BUCKET_BITS,
+    bucket_bits: int | None = None,
 ) -> DataFrame:
     """Frame rows with ``stratum`` and ``held_out``; exactly ceil(n * p) held out per stratum.
 
@@ -110,7 +127,8 @@ def stratified_holdout(
     p = exact_fraction(p)
     columns = frame.columns
     cuts = cuts or strata_cuts(frame)
-    hex_digits = max(1, bucket_bits // 4)
+    bits = bucket_bits or bucket_bits_for(cuts.n)
+    hex_digits = max(1, bits // 4)
     keyed = frame.select(
         *columns,
         cuts.stratum(F.col("rating")).alias("stratum"),

@@ -37,7 +37,7 @@ VALIDATION_LAMBDA = 4.5
 VALIDATION_SEED, VALIDATION_P = 1, "0.1"
 TEST_SEED, TEST_P = 2, "0.2"
 SPLIT_LABELS = ("train", "test", "validation")
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 
 class RatingAnalysis:
@@ -66,7 +66,10 @@ class RatingAnalysis:
 
     # Prepared rows -----------------------------------------------------------
     def prepared_with_title_year(self) -> DataFrame:
-        return self.store.table("prepared_ratings", lambda: prepare_with_title_year(self.table("ratings"), self.years()))
+        def build() -> DataFrame:
+            return spread(prepare_with_title_year(self.table("ratings"), self.years()))
+
+        return self.store.table("prepared_ratings", build)
 
     def prepared(self) -> DataFrame:
         return self.prepared_with_title_year().select(*PREPARED_COLUMNS)
@@ -79,9 +82,11 @@ class RatingAnalysis:
     def first_holdout(self) -> DataFrame:
         """Frame rows with stratum, held_out (after repair) and repaired."""
 
+        def draw() -> DataFrame:
+            return stratified_holdout(self.frame(), VALIDATION_SEED, VALIDATION_P)
+
         def build() -> DataFrame:
-            holdout = stratified_holdout(self.frame(), VALIDATION_SEED, VALIDATION_P)
-            return cold_start_repair(holdout)
+            return cold_start_repair(self.store.table("first_holdout_draw", draw))
 
         return self.store.table("first_holdout", build)
 
@@ -136,25 +141,19 @@ class RatingAnalysis:
                 third_key=third_key,
             )
         else:
-            fitted = fit_effects(self.train(), key[0], third_key=third_key)
-            movie = store.table(f"{name}/movie", lambda: fitted.movie)
-            user = store.table(f"{name}/user", lambda: fitted.user)
-            third = store.table(f"{name}/third", lambda: fitted.third)
+            fitted = fit_effects(
+                self.train(),
+                key[0],
+                third_key=third_key,
+                materialize=lambda part, df: store.table(f"{name}/{part}", lambda: df),
+            )
             store.table(
                 f"{name}/mean",
                 lambda: self.spark.range(1).select(
                     F.lit(fitted.mu).cast("double").alias("mu"), F.lit(fitted.n_train).cast("bigint").alias("n")
                 ),
             )
-            model = EffectModel(
-                lambdas=list(key[0]),
-                mu=fitted.mu,
-                n_train=fitted.n_train,
-                movie=movie,
-                user=user,
-                third=third,
-                third_key=third_key,
-            )
+            model = fitted
         self._models[key] = model
         return model
 
@@ -166,6 +165,18 @@ class RatingAnalysis:
         raise KeyError(lam)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition a result that came from too few input files to use every core.
+
+    Inputs at scale arrive as many files and keep their natural partitioning;
+    a single small file would otherwise make every later scan one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 _CACHE: dict[tuple[int, str], RatingAnalysis] = {}
 _LOCK = threading.Lock()
 
