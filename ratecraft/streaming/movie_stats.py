@@ -65,7 +65,7 @@ def start_movie_stats_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the per-movie statistics stream over rating files landing in ``source``."""
-    reader = spark.readStream.schema(RATINGS_SCHEMA)
+    reader = spark.readStream.schema(RATINGS_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     ratings = reader.parquet(source).withColumn("rating", nan_to_null(F.col("rating")))

@@ -28,7 +28,7 @@ def start_drop_stream(
     file_format: str = "parquet",
 ) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops once the landed files are loaded."""
-    reader = spark.readStream.schema(RATING_LINES_SCHEMA).format(file_format)
+    reader = spark.readStream.schema(RATING_LINES_SCHEMA).format(file_format).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.load(landing)
