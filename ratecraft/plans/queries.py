@@ -35,6 +35,7 @@ from ratecraft.operators.prepare import (
     release_year_audit as audit,
 )
 from ratecraft.operators.smoothing import loess_trend
+from ratecraft.operators.splines import penalised_spline_trend
 from ratecraft.operators.splits import approx_strata_cuts, exact_fraction, quota
 from ratecraft.operators.stats import correlation_matrix, ols_summary
 from ratecraft.plans.analysis import LAMBDA_GRID, VALIDATION_LAMBDA, VALIDATION_P, analysis_for
@@ -527,6 +528,11 @@ def smooth_trend_user_effects(spark: SparkSession, folder: str) -> DataFrame:
     return loess_trend(user_effects(spark, folder), "user_id", "effect", bins=USER_TREND_BINS)
 
 
+def gam_trend_user_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Penalised cubic spline trend (10 B-splines, GCV) of the user effect against user id."""
+    return penalised_spline_trend(user_effects(spark, folder), "user_id", "effect")
+
+
 def scatter_series(spark: SparkSession, folder: str) -> DataFrame:
     """Point series behind the scatter charts, in one long table."""
 

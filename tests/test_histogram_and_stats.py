@@ -130,3 +130,22 @@ def test_loess_binned_is_close(spark):
     expected = direct_loess(x, y, np.array([g[0] for g in got]))
     tol = 0.005 * (y.max() - y.min())
     assert max(abs(f - e) for (_, f), e in zip(got, expected)) < tol
+
+
+def test_penalised_spline_matches_direct_solve(spark):
+    from ratecraft.operators.splines import bspline_basis, penalised_spline_numpy, penalised_spline_trend
+
+    rng = np.random.default_rng(2)
+    x = rng.uniform(0, 100, 500)
+    y = np.sin(x / 15) + rng.normal(0, 0.3, len(x))
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x DOUBLE, y DOUBLE")
+    lam = 5.0
+    got = sorted((r.x, r.fit) for r in penalised_spline_trend(df, "x", "y", penalties=np.array([lam])).collect())
+    beta = penalised_spline_numpy(x, y, lam)
+    grid = spark.createDataFrame([(g,) for g, _ in got], "x DOUBLE")
+    basis = grid.select("x", *[c.alias(f"b{j}") for j, c in enumerate(bspline_basis(grid["x"], float(x.min()), float(x.max()), 10))]).collect()
+    for (gx, fit), row in zip(got, sorted(basis, key=lambda r: r.x)):
+        expected = sum(beta[j] * row[f"b{j}"] for j in range(10))
+        assert fit == pytest.approx(expected, abs=1e-8)
+    auto = penalised_spline_trend(df, "x", "y").collect()
+    assert len(auto) == 80 and all(r.se is not None and r.se >= 0 for r in auto)
