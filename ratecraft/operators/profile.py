@@ -96,3 +96,23 @@ def orphan_keys(rows: DataFrame, catalog: DataFrame, key: str = "movie_id") -> D
     counts = rows.groupBy(key).agg(F.count("*").alias("n_rows"))
     known = catalog.select(key)
     return counts.join(known, key, "left_anti")
+
+
+def rating_scale_audit(rows: DataFrame, rating: str = "rating", year: str = "year_rated", half_star_from: int = 2003) -> DataFrame:
+    """Per rating year: rows, missing, zero, half-star and off-scale ratings.
+
+    The rating scale is 0.5 to 5 stars, in whole stars before ``half_star_from``
+    and in half stars from then on; ``n_early_half_star`` counts half stars
+    dated before that year, which point at bad times or bad values.
+    """
+    r = F.col(rating)
+    on_scale = (r >= 0.5) & (r <= 5.0) & ((r * 2) == F.floor(r * 2))
+    half = on_scale & ((r * 2) % 2 == 1)
+    return rows.groupBy(year).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(r.isNull()).alias("n_missing"),
+        F.count_if(r == 0).alias("n_zero"),
+        F.count_if(half).alias("n_half_star"),
+        F.count_if(r.isNotNull() & ~on_scale).alias("n_off_scale"),
+        F.count_if(half & (F.col(year) < half_star_from)).alias("n_early_half_star"),
+    )

@@ -311,6 +311,14 @@ ORACLES: dict[str, str] = {
            AND r2.movie_id IS NOT DISTINCT FROM r.movie_id)) AS n_distinct_rows,
         count(DISTINCT rating) AS n_values, min(rated_epoch) AS first_epoch, max(rated_epoch) AS last_epoch
       FROM r GROUP BY user_id, movie_id HAVING count(*) >= 2""",
+    "rating_scale_audit": _PREP
+    + """ SELECT year_rated, count(*) AS n_rows, count(*) FILTER (WHERE rating IS NULL) AS n_missing,
+        count(*) FILTER (WHERE rating = 0) AS n_zero,
+        count(*) FILTER (WHERE rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2) AND rating * 2 % 2 = 1) AS n_half_star,
+        count(*) FILTER (WHERE rating IS NOT NULL AND NOT (rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2))) AS n_off_scale,
+        count(*) FILTER (WHERE rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2) AND rating * 2 % 2 = 1
+                           AND year_rated < 2003) AS n_early_half_star
+      FROM prepared GROUP BY year_rated""",
     # Splits
     "stratified_holdout": STRATIFIED_HOLDOUT_SQL + f" SELECT {_PREPARED_COLS}, stratum, held_out FROM first_holdout",
     "cold_start_repair": COLD_START_REPAIR_SQL

@@ -167,6 +167,11 @@ def repeated_rating_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return P.repeated_pairs(clean_ratings(read_table(spark, folder, "ratings")))
 
 
+def rating_scale_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rating year of the prepared rows: missing, zero, half-star, off-scale and early half-star ratings."""
+    return P.rating_scale_audit(analysis_for(spark, folder).prepared())
+
+
 def approx_distinct_users_movies(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog++ estimates of distinct users and movies (2% relative standard error)."""
     ratings = read_table(spark, folder, "ratings")
