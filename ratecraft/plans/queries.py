@@ -413,8 +413,9 @@ def model_comparison_zero_cold_start(spark: SparkSession, folder: str) -> DataFr
 
 
 def lambda_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Test error for every penalty of the grid, from one fit and one scoring pass."""
-    return S.score_grid(_grid_model(spark, folder), analysis_for(spark, folder).test())
+    """Test error for every penalty of the grid, from one fit and one scoring pass (written once)."""
+    a = analysis_for(spark, folder)
+    return a.store.table("lambda_sweep", lambda: S.score_grid(_grid_model(spark, folder), a.test()))
 
 
 def pick_best_lambda(sweep: DataFrame) -> DataFrame:
@@ -580,7 +581,7 @@ def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
         comparison = S.compare_nested(model, a.test(), 0).select(
             F.lit("comparison").alias("stage"), "model", F.lit(0.0).alias("lambda"), "rmse", "n_rows", "n_scored"
         )
-        sweep = a.store.table("lambda_sweep", lambda: S.score_grid(model, a.test()))
+        sweep = lambda_sweep(spark, folder)
         sweep_rows = sweep.select(
             F.lit("sweep").alias("stage"), F.lit("movie_user_age").alias("model"), "lambda", "rmse", "n_rows", "n_scored"
         )
