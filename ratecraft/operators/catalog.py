@@ -28,12 +28,13 @@ def apply_year_fixes(catalog: DataFrame, fixes: DataFrame) -> DataFrame:
     """Catalog movies with the curated year where one exists.
 
     ``fixes`` is a small curated table keyed by movie_id; fixes naming ids
-    outside the catalog add no rows.
+    outside the catalog add no rows. The planner broadcasts it when its
+    measured size is under the broadcast threshold and shuffles otherwise.
     """
     fix = fixes.select("movie_id", F.col("release_year").alias("fix_year"), F.lit(True).alias("fixed"))
     return (
         catalog.select("movie_id", first_year(F.col("title")).alias("title_year"))
-        .join(F.broadcast(fix), "movie_id", "left")
+        .join(fix, "movie_id", "left")
         .select(
             "movie_id",
             "title_year",

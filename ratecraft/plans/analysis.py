@@ -40,6 +40,21 @@ SPLIT_LABELS = ("train", "test", "validation")
 LAYOUT_VERSION = 2
 
 
+def _code_digest() -> str:
+    """Digest of this package's source, so tables written by other code are never reused."""
+    import pathlib
+
+    root = pathlib.Path(__file__).resolve().parent.parent
+    h = hashlib.sha256()
+    for path in sorted(root.rglob("*.py")):
+        h.update(path.relative_to(root).as_posix().encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()[:16]
+
+
+CODE_DIGEST = _code_digest()
+
+
 class RatingAnalysis:
     """Shared, written-once tables of one analysis over one folder of inputs."""
 
@@ -47,7 +62,7 @@ class RatingAnalysis:
         self.spark = spark
         self.folder = folder.rstrip("/")
         inputs = [table_path(self.folder, n) for n in ("ratings", "movie_lines", "year_fixes")]
-        fingerprint = input_fingerprint(spark, inputs, extra=LAYOUT_VERSION)
+        fingerprint = input_fingerprint(spark, inputs, extra=[LAYOUT_VERSION, CODE_DIGEST])
         root = store_root or f"{work_root(spark)}/analysis-{fingerprint}"
         self.store = TableStore(spark, root)
         self._models: dict[tuple, EffectModel] = {}

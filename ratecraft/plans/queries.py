@@ -38,7 +38,7 @@ from ratecraft.operators.smoothing import loess_trend
 from ratecraft.operators.splines import penalised_spline_trend
 from ratecraft.operators.splits import approx_strata_cuts, exact_fraction, quota
 from ratecraft.operators.stats import correlation_matrix, ols_summary
-from ratecraft.plans.analysis import LAMBDA_GRID, VALIDATION_LAMBDA, VALIDATION_P, analysis_for
+from ratecraft.plans.analysis import CODE_DIGEST, LAMBDA_GRID, VALIDATION_LAMBDA, VALIDATION_P, analysis_for
 from ratecraft.sources import movie_lines as ML
 from ratecraft.sources import rating_lines as RL
 from ratecraft.sources.drops import QUARANTINE_SCHEMA, RATING_LOG_SCHEMA, AppendLog, load_rating_drops
@@ -72,7 +72,7 @@ def rating_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rating_logs(spark: SparkSession, folder: str) -> tuple[AppendLog, AppendLog]:
-    fp = input_fingerprint(spark, [table_path(folder, "rating_lines")])
+    fp = input_fingerprint(spark, [table_path(folder, "rating_lines")], extra=CODE_DIGEST)
     base = f"{work_root(spark)}/rating-drops-{fp}"
     return AppendLog(spark, f"{base}/rating_log", RATING_LOG_SCHEMA), AppendLog(spark, f"{base}/quarantine", QUARANTINE_SCHEMA)
 
@@ -173,11 +173,11 @@ def rating_scale_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_users_movies(spark: SparkSession, folder: str) -> DataFrame:
-    """HyperLogLog++ estimates of distinct users and movies (2% relative standard error)."""
+    """HyperLogLog++ estimates of distinct users and movies (1% relative standard error)."""
     ratings = read_table(spark, folder, "ratings")
     return ratings.agg(
-        F.approx_count_distinct("user_id", 0.02).cast("bigint").alias("n_users"),
-        F.approx_count_distinct("movie_id", 0.02).cast("bigint").alias("n_movies"),
+        F.approx_count_distinct("user_id", 0.01).cast("bigint").alias("n_users"),
+        F.approx_count_distinct("movie_id", 0.01).cast("bigint").alias("n_movies"),
     )
 
 
