@@ -14,7 +14,8 @@ one task. Instead:
    filter on literals;
 3. only the boundary bucket is ranked, after collapsing identical rows into
    (row, copies), so a hot group of copies is one entry, not one task's
-   worth of rows;
+   worth of rows; this ranking (about sqrt(n) entries) is cached because
+   both the split groups and the labelled rows read it;
 4. if the quota ends inside such a group, its held and kept copies are
    regenerated with ``spark.range``, which spreads them over many tasks.
 """
@@ -174,6 +175,7 @@ def stratified_holdout(
         .agg(F.count("*").alias("_copies"))
         .withColumn("_upto", F.sum("_copies").over(Window.partitionBy("stratum").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_held", F.least(F.greatest(need - (F.col("_upto") - F.col("_copies")), F.lit(0)), F.col("_copies")))
+        .cache()
     )
     whole = ranked.where((F.col("_held") == 0) | (F.col("_held") == F.col("_copies")))
     boundary_rows_out = null_safe_join(

@@ -31,13 +31,21 @@ def _filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
 
 
 def input_fingerprint(spark: SparkSession, paths: Sequence[str], extra: object = None) -> str:
-    """A short digest of the input files (names, sizes, modification times) and parameters."""
+    """A short digest of the input files (names, sizes, modification times) and parameters.
+
+    Only file metadata is listed; no Spark job runs and no file is opened.
+    """
     entries = []
     for path in paths:
-        for uri in sorted(spark.read.parquet(path).inputFiles()):
-            filesystem, local = _filesystem(uri)
-            info = filesystem.get_file_info(local)
-            entries.append([uri, info.size, str(info.mtime_ns)])
+        filesystem, local = _filesystem(path)
+        info = filesystem.get_file_info(local)
+        if info.type == pafs.FileType.Directory:
+            infos = filesystem.get_file_info(pafs.FileSelector(local, recursive=True))
+        else:
+            infos = [info]
+        for i in sorted(infos, key=lambda i: i.path):
+            if i.type == pafs.FileType.File:
+                entries.append([i.path, i.size, str(i.mtime_ns)])
     text = json.dumps([entries, extra], sort_keys=True, default=str)
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
