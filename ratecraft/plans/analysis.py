@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators.catalog import movie_years
 from ratecraft.operators.effects import EffectModel, fit_effects
-from ratecraft.operators.prepare import PREPARED_COLUMNS, prepare_with_title_year
+from ratecraft.operators.joins import null_safe_join
+from ratecraft.operators.prepare import PREPARED_COLUMNS, prepare_with_title_year, release_year_audit
 from ratecraft.operators.splits import cold_start_repair, stratified_holdout
 from ratecraft.operators.store import TableStore, input_fingerprint
 from ratecraft.session import work_root
-from ratecraft.sources.movie_lines import movie_catalog, parse_movie_lines
+from ratecraft.sources.movie_lines import movie_catalog, movie_line_quarantine, parse_movie_lines
 from ratecraft.sources.tables import read_table, table_path
 
 # Penalty grid of the tuning curve: 0 to 10 in steps of 0.25.
@@ -72,8 +73,17 @@ class RatingAnalysis:
         return read_table(self.spark, self.folder, name)
 
     def catalog(self) -> DataFrame:
-        """movie_id, title, genres, line_no: one row per readable id, earliest line."""
-        return self.store.table("movie_catalog", lambda: movie_catalog(parse_movie_lines(self.table("movie_lines"))))
+        """movie_id, title, genres, line_no: one row per readable id, earliest line.
+
+        Lines without a readable id are written aside as the catalog quarantine.
+        """
+        lines = self.table("movie_lines")
+        self.store.table("movie_line_quarantine", lambda: movie_line_quarantine(lines))
+        return self.store.table("movie_catalog", lambda: movie_catalog(parse_movie_lines(lines)))
+
+    def catalog_quarantine(self) -> DataFrame:
+        self.catalog()
+        return self.store.read("movie_line_quarantine")
 
     def years(self) -> DataFrame:
         """Release-year lookup by movie id (catalog plus curated fixes); small, so not written."""
@@ -81,11 +91,18 @@ class RatingAnalysis:
 
     # Prepared rows -----------------------------------------------------------
     def prepared_with_title_year(self) -> DataFrame:
+        """Prepared rows plus the uncorrected title year; the year audit is written alongside."""
+
         def build() -> DataFrame:
             return spread(prepare_with_title_year(self.table("ratings"), self.years()))
 
+        self.store.table("release_year_audit", lambda: release_year_audit(self.table("ratings"), self.years()))
         return self.store.table("prepared_ratings", build)
 
+    def year_audit(self) -> DataFrame:
+        self.prepared_with_title_year()
+        return self.store.read("release_year_audit")
+
     def prepared(self) -> DataFrame:
         return self.prepared_with_title_year().select(*PREPARED_COLUMNS)
 
@@ -118,7 +135,11 @@ class RatingAnalysis:
             )
             return validation.unionByName(labelled)
 
-        return self.store.table("rating_split", build, partition_by=["split"]).select(*PREPARED_COLUMNS, "split")
+        fresh = not self.store.has("rating_split")
+        split = self.store.table("rating_split", build, partition_by=["split"]).select(*PREPARED_COLUMNS, "split")
+        if fresh:
+            check_validation_keys(split)
+        return split
 
     def rows(self, *labels: str) -> DataFrame:
         return self.split().where(F.col("split").isin(*labels)).select(*PREPARED_COLUMNS)
@@ -180,6 +201,25 @@ class RatingAnalysis:
         raise KeyError(lam)
 
 
+def unknown_validation_keys(split: DataFrame) -> DataFrame:
+    """Validation rows whose user or movie occurs in no train or test row (NULL matches NULL)."""
+    modeling = split.where(F.col("split") != "validation")
+    rows = split.where(F.col("split") == "validation").select("user_id", "movie_id", "rating")
+    unseen = F.lit(False)
+    for k in ("user_id", "movie_id"):
+        known = modeling.select(k).distinct().withColumn(f"_known_{k}", F.lit(True))
+        rows = null_safe_join(rows, known, [k], "left")
+        unseen = unseen | F.col(f"_known_{k}").isNull()
+    return rows.where(unseen).select("user_id", "movie_id", "rating")
+
+
+def check_validation_keys(split: DataFrame) -> None:
+    """Fail when a validation row has a user or movie never seen in train or test."""
+    bad = unknown_validation_keys(split).limit(5).collect()
+    if bad:
+        raise AssertionError(f"validation rows with keys unseen in modeling rows, e.g. {bad}")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Repartition a result that came from too few input files to use every core.
 

@@ -32,13 +32,19 @@ from ratecraft.operators.prepare import (
     clean_ratings,
     enrich_ratings as enrich,
     rating_year as rating_year_of,
-    release_year_audit as audit,
 )
 from ratecraft.operators.smoothing import loess_trend
 from ratecraft.operators.splines import penalised_spline_trend
 from ratecraft.operators.splits import approx_strata_cuts, exact_fraction, quota
 from ratecraft.operators.stats import correlation_matrix, ols_summary
-from ratecraft.plans.analysis import CODE_DIGEST, LAMBDA_GRID, VALIDATION_LAMBDA, VALIDATION_P, analysis_for
+from ratecraft.plans.analysis import (
+    CODE_DIGEST,
+    LAMBDA_GRID,
+    VALIDATION_LAMBDA,
+    VALIDATION_P,
+    analysis_for,
+    unknown_validation_keys,
+)
 from ratecraft.sources import movie_lines as ML
 from ratecraft.sources import rating_lines as RL
 from ratecraft.sources.drops import QUARANTINE_SCHEMA, RATING_LOG_SCHEMA, AppendLog, load_rating_drops
@@ -99,8 +105,8 @@ def ingest_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalog lines without a readable movie id, as stored."""
-    return ML.movie_line_quarantine(read_table(spark, folder, "movie_lines"))
+    """Catalog lines without a readable movie id, as stored (written beside the catalog)."""
+    return analysis_for(spark, folder).catalog_quarantine()
 
 
 def duplicate_movie_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,9 +146,8 @@ def prepare_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def release_year_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Rated movies with a year after 2018 or before 1900, before and after the fixes."""
-    a = analysis_for(spark, folder)
-    return audit(a.table("ratings"), a.years())
+    """Rated movies with a year after 2018 or before 1900, before and after the fixes (written with the prepared table)."""
+    return analysis_for(spark, folder).year_audit()
 
 
 def incomplete_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,15 +246,7 @@ def split_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_keys_known(spark: SparkSession, folder: str) -> DataFrame:
     """Validation rows whose user or movie is absent from the modeling rows (expected empty)."""
-    a = analysis_for(spark, folder)
-    modeling = a.modeling()
-    rows = a.validation().select("user_id", "movie_id", "rating")
-    unseen = F.lit(False)
-    for k in ("user_id", "movie_id"):
-        known = modeling.select(k).distinct().withColumn(f"_known_{k}", F.lit(True))
-        rows = null_safe_join(rows, known, [k], "left")
-        unseen = unseen | F.col(f"_known_{k}").isNull()
-    return rows.where(unseen).select("user_id", "movie_id", "rating")
+    return unknown_validation_keys(analysis_for(spark, folder).split())
 
 
 # ---------------------------------------------------------------------------
