@@ -31,8 +31,8 @@ def ols_summary(points: DataFrame, x: str, y: str) -> DataFrame:
     """Ordinary least squares of y on x with the usual summary statistics; one row.
 
     Coefficients come from centred sums (``regr_sxx``, ``regr_sxy``,
-    ``regr_syy``); residual quartiles use a second pass with the fitted
-    line and the exact linearly interpolated ``percentile``.
+    ``regr_syy``) in one aggregate; residual quartiles use a second pass with
+    the fitted line and the exact linearly interpolated ``percentile``.
     """
     pts = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull()
@@ -82,24 +82,23 @@ def ols_summary(points: DataFrame, x: str, y: str) -> DataFrame:
             "f_p": F.when(enough, f_p_value(F.col("f_stat"), F.lit(1.0), dfree)),
         }
     )
-    line = summary.select("intercept", "slope").first()
-    if line["slope"] is None:
-        resid = pts.agg(*[F.lit(None).cast("double").alias(c) for c in ("resid_min", "resid_q1", "resid_median", "resid_q3", "resid_max")])
-    else:
-        r = F.col("y") - (F.lit(line["intercept"]) + F.lit(line["slope"]) * F.col("x"))
-        q = F.percentile(r, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        resid = pts.agg(F.min(r).alias("resid_min"), q.alias("_q"), F.max(r).alias("resid_max")).select(
-            "resid_min",
-            F.col("_q")[0].alias("resid_q1"),
-            F.col("_q")[1].alias("resid_median"),
-            F.col("_q")[2].alias("resid_q3"),
-            "resid_max",
-        )
-    # Both sides are one row: a join on a constant key keeps the plan free of a cartesian product.
-    left = summary.withColumn("_one", F.lit(1))
-    right = resid.withColumn("_one", F.lit(1))
-    return left.join(right, "_one").select(
-        F.col("n_points").cast("bigint").alias("n_points"), *[F.col(c).cast("double").alias(c) for c in OLS_COLUMNS[1:]]
+    # The summary is one row: its values (p-values included, computed on an executor) come back
+    # as scalars and become literals of the residual pass, so no join of one-row tables is needed.
+    head = summary.select(*[F.col(c) for c in OLS_COLUMNS[:14]]).first()
+    literals = [F.lit(head["n_points"]).cast("bigint").alias("n_points")]
+    literals += [F.lit(head[c]).cast("double").alias(c) for c in OLS_COLUMNS[1:14]]
+    names = ["resid_min", "resid_q1", "resid_median", "resid_q3", "resid_max"]
+    if head["slope"] is None:
+        return pts.agg(*literals, *[F.lit(None).cast("double").alias(c) for c in names])
+    r = F.col("y") - (F.lit(head["intercept"]) + F.lit(head["slope"]) * F.col("x"))
+    q = F.percentile(r, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    return pts.agg(*literals, F.min(r).alias("resid_min"), q.alias("_q"), F.max(r).alias("resid_max")).select(
+        *OLS_COLUMNS[:14],
+        "resid_min",
+        F.col("_q")[0].alias("resid_q1"),
+        F.col("_q")[1].alias("resid_median"),
+        F.col("_q")[2].alias("resid_q3"),
+        "resid_max",
     )
 
 
