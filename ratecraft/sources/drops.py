@@ -1,68 +1,80 @@
 """Loading rating drop lines into a typed rating log, exactly once per line.
 
-The rating log and the quarantine are append-only folders of committed
-loads (``load-<id>`` subfolders, each committed when Spark writes its
-``_SUCCESS`` marker). A load writes only the (source, line_no) keys that no
-committed load holds yet, so rerunning a load, or resuming after a stopped
-one, neither loses nor repeats a line. Nothing is ever deleted: an
-uncommitted folder from a stopped load is ignored by readers.
+The rating log and the quarantine are parquet tables partitioned by the
+delivery date folder of each drop file (``drops/<date>/...``). A load
+appends only the (source, line_no) keys that the table does not hold yet,
+reading just the key columns of the delivery dates present in the new
+lines (partition pruning), so the check costs the size of those days, not
+of the whole log. Appends never delete anything; if a load stops after some
+of its files became visible, the next load sees those keys and adds only
+the rest, so rerunning or resuming neither loses nor repeats a line.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators.store import _filesystem
-from ratecraft.sources.rating_lines import KEY, judge_rating_lines, quarantined_lines, valid_rating_rows
+from ratecraft.sources.rating_lines import (
+    KEY,
+    delivery_date,
+    judge_rating_lines,
+    quarantined_lines,
+    valid_rating_rows,
+)
 
 RATING_LOG_SCHEMA = "source STRING, line_no BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_epoch BIGINT"
 QUARANTINE_SCHEMA = "source STRING, line_no BIGINT, line STRING, reason STRING"
+PARTITION = "delivery_date"
 
 
 class AppendLog:
-    """A table made of committed load folders."""
+    """An append-only table partitioned by delivery date."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.columns = [c.strip().split(" ")[0] for c in schema.split(",")]
 
-    def committed(self) -> list[str]:
+    def _exists(self) -> bool:
         filesystem, base = _filesystem(self.path)
-        listing = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-        loads = sorted(i.base_name for i in listing if i.type == pafs.FileType.Directory and i.base_name.startswith("load-"))
-        return [
-            f"{self.path}/{name}"
-            for name in loads
-            if filesystem.get_file_info(f"{base}/{name}/_SUCCESS").type == pafs.FileType.File
-        ]
+        return filesystem.get_file_info(base).type == pafs.FileType.Directory
+
+    def _table(self) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, {PARTITION} STRING").parquet(self.path)
 
     def read(self) -> DataFrame:
-        paths = self.committed()
-        if not paths:
+        if not self._exists():
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._table().select(*self.columns)
+
+    def keys_on(self, dates: list) -> DataFrame:
+        """(source, line_no) of the given delivery dates only."""
+        if not self._exists():
+            return self.spark.createDataFrame([], "source STRING, line_no BIGINT")
+        known = [d for d in dates if d is not None]
+        cond = F.col(PARTITION).isin(known) if known else F.lit(False)
+        if any(d is None for d in dates):
+            cond = cond | F.col(PARTITION).isNull()
+        return self._table().where(cond).select(*KEY)
 
-    def append(self, rows: DataFrame) -> str:
-        target = f"{self.path}/load-{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(target)
-        return target
+    def append(self, rows: DataFrame) -> None:
+        rows.withColumn(PARTITION, delivery_date(F.col("source"))).write.mode("append").partitionBy(PARTITION).parquet(
+            self.path
+        )
 
 
 def new_rows(rows: DataFrame, log: AppendLog) -> DataFrame:
-    """Rows whose (source, line_no) no committed load holds.
+    """Rows whose (source, line_no) the log does not hold yet.
 
-    Only the key columns of the log are read, and only for sources present
-    in ``rows``; the anti join is a shuffle join on the key.
+    The delivery dates of ``rows`` are collected first (one value per drop
+    day, not per line) and prune the log to those partitions.
     """
-    loaded = log.read().select(*KEY)
-    sources = rows.select("source").distinct()
-    loaded = loaded.join(sources, "source", "left_semi")
-    return rows.join(loaded, KEY, "left_anti")
+    dates = [r[0] for r in rows.select(delivery_date(F.col("source"))).distinct().collect()]
+    return rows.join(log.keys_on(dates), KEY, "left_anti")
 
 
 def load_rating_drops(lines: DataFrame, rating_log: AppendLog, quarantine: AppendLog) -> None:
@@ -72,11 +84,5 @@ def load_rating_drops(lines: DataFrame, rating_log: AppendLog, quarantine: Appen
     and the anti joins do not re-read the drops.
     """
     judged = judge_rating_lines(lines).checkpoint()
-    valid = new_rows(valid_rating_rows(judged), rating_log)
-    rating_log.append(valid)
-    bad = new_rows(quarantined_lines(judged), quarantine)
-    quarantine.append(bad)
-
-
-def rating_log_count(log: AppendLog) -> DataFrame:
-    return log.read().agg(F.count("*").alias("n"))
+    rating_log.append(new_rows(valid_rating_rows(judged), rating_log))
+    quarantine.append(new_rows(quarantined_lines(judged), quarantine))

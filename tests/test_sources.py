@@ -46,12 +46,16 @@ def test_load_is_exactly_once_across_reruns(spark):
     assert set(reasons) == {1, 2}
 
 
-def test_uncommitted_load_is_ignored(spark):
+def test_resume_after_a_partly_visible_load(spark):
     root = tempfile.mkdtemp(prefix="drops-")
     log = AppendLog(spark, f"{root}/log", RATING_LOG_SCHEMA)
-    os.makedirs(f"{root}/log/load-stopped")
-    lines_df(spark, LINES).write.parquet(f"{root}/log/load-stopped/part")
-    assert log.read().count() == 0
+    bad = AppendLog(spark, f"{root}/bad", QUARANTINE_SCHEMA)
+    # A stopped load left only the first valid row behind.
+    log.append(spark.createDataFrame([(LINES[0][0], 1, 1, 10, 4.5, 946684799)], RATING_LOG_SCHEMA))
+    load_rating_drops(lines_df(spark, LINES), log, bad)
+    assert sorted((r.source, r.line_no) for r in log.read().collect()) == sorted(
+        [(LINES[0][0], 1), (LINES[0][0], 4), (LINES[6][0], 3)]
+    )
 
 
 def make_zip(path, text):
