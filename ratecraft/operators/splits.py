@@ -150,13 +150,12 @@ def stratified_holdout(
     )
     boundary = {r["stratum"]: (r["_bucket"], r["need"]) for r in boundary_rows}
 
-    # 2. Rows outside the boundary buckets: held when their bucket comes first.
-    in_boundary = F.lit(False)
-    held_before = F.lit(False)
-    for s, (b, _) in boundary.items():
-        in_stratum = F.col("stratum") == F.lit(s)
-        in_boundary = in_boundary | (in_stratum & (F.col("_bucket") == F.lit(b)))
-        held_before = held_before | (in_stratum & (F.col("_bucket") < F.lit(b)))
+    # 2. Rows outside the boundary buckets: held when their bucket comes first. The boundary
+    #    bucket of each stratum is looked up in a literal map so the hash is referenced once.
+    boundary_bucket = F.create_map(*[F.lit(x) for s_, (b, _) in boundary.items() for x in (s_, b)]) if boundary else None
+    own = F.element_at(boundary_bucket, F.col("stratum")) if boundary else F.lit(None).cast("bigint")
+    in_boundary = F.coalesce(F.col("_bucket") == own, F.lit(False))
+    held_before = F.coalesce(F.col("_bucket") < own, F.lit(False))
     out_cols = [*columns, "stratum"]
     outside = keyed.where(~in_boundary).select(*out_cols, held_before.alias("held_out"))
     if not boundary:

@@ -86,8 +86,8 @@ class RatingAnalysis:
         return self.store.read("movie_line_quarantine")
 
     def years(self) -> DataFrame:
-        """Release-year lookup by movie id (catalog plus curated fixes); small, so not written."""
-        return movie_years(self.catalog(), self.table("year_fixes"))
+        """Release-year lookup by movie id (catalog plus curated fixes), written once."""
+        return self.store.table("movie_years", lambda: movie_years(self.catalog(), self.table("year_fixes")))
 
     # Prepared rows -----------------------------------------------------------
     def prepared_with_title_year(self) -> DataFrame:

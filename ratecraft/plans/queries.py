@@ -567,7 +567,10 @@ def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
     """Raw log and catalog to comparison, tuning curve, chosen penalty and validation error.
 
     Writes the prepared table, the split table, the model tables and the
-    results table; a rerun after a stop reuses every committed table.
+    results table; a rerun after a stop reuses every committed table. Test
+    and validation rows are scored together: one collapse, one set of effect
+    joins and one aggregation by split give the nested models, the whole
+    tuning curve and the validation error.
     """
     a = analysis_for(spark, folder)
 
@@ -575,19 +578,27 @@ def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
         model = _grid_model(spark, folder)
         k_val = a.grid_index(VALIDATION_LAMBDA)
         a.store.table(f"model_lambda_{VALIDATION_LAMBDA:g}".replace(".", "p"), lambda: E.effects_long(model, k_val))
-        comparison = S.compare_nested(model, a.test(), 0).select(
+        grid = [f"k{k}" for k in range(len(model.lambdas))]
+        preds = {n: S.prediction(model, k, ["movie", "user", "third"]) for k, n in enumerate(grid)}
+        nested = {"mean": [], "movie": ["movie"], "movie_user": ["movie", "user"]}
+        preds.update({f"m_{name}": S.prediction(model, 0, fs) for name, fs in nested.items()})
+        rows = a.split().where(F.col("split").isin("test", "validation"))
+        wide = a.store.table("report_scores", lambda: S.score_by_group(model, rows, "split", preds))
+        test = wide.where(F.col("split") == "test")
+        validation = wide.where(F.col("split") == "validation")
+        sweep = S.long_scores(test, grid, "lambda", [float(x) for x in model.lambdas])
+        models = S.long_scores(test, [f"m_{n}" for n in nested] + ["k0"], "model", S.NESTED_MODELS)
+        comparison = models.select(
             F.lit("comparison").alias("stage"), "model", F.lit(0.0).alias("lambda"), "rmse", "n_rows", "n_scored"
         )
-        sweep = lambda_sweep(spark, folder)
-        sweep_rows = sweep.select(
-            F.lit("sweep").alias("stage"), F.lit("movie_user_age").alias("model"), "lambda", "rmse", "n_rows", "n_scored"
+        full = F.lit("movie_user_age").alias("model")
+        sweep_rows = sweep.select(F.lit("sweep").alias("stage"), full, "lambda", "rmse", "n_rows", "n_scored")
+        best = pick_best_lambda(sweep).join(sweep, ["lambda", "rmse"]).select(
+            F.lit("best").alias("stage"), full, "lambda", "rmse", "n_rows", "n_scored"
         )
-        best = sweep.where(F.col("rmse").isNotNull()).orderBy("rmse", "lambda").limit(1).select(
-            F.lit("best").alias("stage"), F.lit("movie_user_age").alias("model"), "lambda", "rmse", "n_rows", "n_scored"
+        val = S.long_scores(validation, [f"k{k_val}"], "lambda", [VALIDATION_LAMBDA]).select(
+            F.lit("validation").alias("stage"), full, "lambda", "rmse", "n_rows", "n_scored"
         )
-        validation = S.score_at(model, a.validation(), k_val).select(
-            F.lit("validation").alias("stage"), F.lit("movie_user_age").alias("model"), "lambda", "rmse", "n_rows", "n_scored"
-        )
-        return comparison.unionByName(sweep_rows).unionByName(best).unionByName(validation).coalesce(1)
+        return comparison.unionByName(sweep_rows).unionByName(best).unionByName(val).coalesce(1)
 
     return a.store.table("analysis_report", build)
