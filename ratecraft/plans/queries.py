@@ -586,7 +586,7 @@ def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
         wide = a.store.table("report_scores", lambda: S.score_by_group(model, rows, "split", preds))
         test = wide.where(F.col("split") == "test")
         validation = wide.where(F.col("split") == "validation")
-        sweep = S.long_scores(test, grid, "lambda", [float(x) for x in model.lambdas])
+        sweep = a.store.table("lambda_sweep", lambda: S.long_scores(test, grid, "lambda", [float(x) for x in model.lambdas]))
         models = S.long_scores(test, [f"m_{n}" for n in nested] + ["k0"], "model", S.NESTED_MODELS)
         comparison = models.select(
             F.lit("comparison").alias("stage"), "model", F.lit(0.0).alias("lambda"), "rmse", "n_rows", "n_scored"
