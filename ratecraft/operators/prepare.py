@@ -1,7 +1,7 @@
 """From the rating log and the catalog to prepared rating rows.
 
 Prepared rows carry user_id, movie_id, rating, title, genres, year_rated,
-release_year, age (years before the reference year) and rating_lag (years
+release_year, age (years from release to the as-of year 2020) and rating_lag (years
 from release to rating). Per-movie work (title years, corrections) happens
 on the catalog before a single join, not on every rating row.
 """

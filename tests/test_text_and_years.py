@@ -36,9 +36,7 @@ def test_rating_line_fields(spark):
     assert rows[8] == (7, 15, 0.0, 1221004800000)
     assert rows[9] == (None, 1, 1.0, 1)
     judged = {r.line_no: r.reason for r in judge_rating_lines(lines).collect()}
-    assert [k for k, v in judged.items() if v is None] == [1, 3, 8] or sorted(
-        k for k, v in judged.items() if v is None
-    ) == [1, 3, 8]
+    assert sorted(k for k, v in judged.items() if v is None) == [1, 3, 8]
 
 
 def test_movie_line_fields(spark):
