@@ -391,6 +391,18 @@ ORACLES: dict[str, str] = {
       UNION ALL SELECT 'movie', sqrt(avg(power(rating - z1, 2))), count(*), count(z1) FROM test_scored WHERE "lambda" = 0
       UNION ALL SELECT 'movie_user', sqrt(avg(power(rating - z2, 2))), count(*), count(z2) FROM test_scored WHERE "lambda" = 0
       UNION ALL SELECT 'movie_user_age', sqrt(avg(power(rating - z3, 2))), count(*), count(z3) FROM test_scored WHERE "lambda" = 0""",
+    "validation_by_cold_start": _SC
+    + """, v AS (
+        SELECT s.*, concat_ws('+', CASE WHEN bm.b IS NULL THEN 'movie' END, CASE WHEN bu.b IS NULL THEN 'user' END,
+                              CASE WHEN ba.b IS NULL THEN 'age' END) AS u
+        FROM validation_scored s
+        LEFT JOIN b_movie bm ON bm."lambda" = s."lambda" AND bm.movie_id IS NOT DISTINCT FROM s.movie_id
+        LEFT JOIN b_user bu ON bu."lambda" = s."lambda" AND bu.user_id IS NOT DISTINCT FROM s.user_id
+        LEFT JOIN b_age ba ON ba."lambda" = s."lambda" AND ba.age IS NOT DISTINCT FROM s.age
+        WHERE s."lambda" = 4.5)
+      SELECT CASE WHEN u = '' THEN 'seen' ELSE u END AS unseen, count(*) AS n_rows,
+        sqrt(avg(power(rating - p3, 2))) AS rmse, sqrt(avg(power(rating - z3, 2))) AS rmse_zero
+      FROM v GROUP BY 1""",
     "lambda_sweep": _SC + """ SELECT "lambda", rmse, n_rows, n_scored FROM sweep""",
     "best_lambda": _SC
     + """ SELECT "lambda", rmse, printf('Best lambda %s with test RMSE %.6f', CAST("lambda" AS VARCHAR), rmse) AS message FROM best""",

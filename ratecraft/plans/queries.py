@@ -440,6 +440,12 @@ def validate_model(spark: SparkSession, folder: str, lam: float = VALIDATION_LAM
     return S.score_at(model, a.validation(), k)
 
 
+def validation_by_cold_start(spark: SparkSession, folder: str, lam: float = VALIDATION_LAMBDA) -> DataFrame:
+    """Validation error at one penalty per class of unseen keys (movie, user, age), strict and zero-filled."""
+    a = analysis_for(spark, folder)
+    return S.score_by_cold_start(_grid_model(spark, folder), a.validation(), a.grid_index(lam))
+
+
 def tune_then_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Penalty chosen on test, then validation error at that penalty."""
     a = analysis_for(spark, folder)
