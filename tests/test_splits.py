@@ -116,3 +116,22 @@ def test_cuts_are_linear_quartiles(spark):
     assert (cuts.q0, cuts.q1, cuts.q2, cuts.q3, cuts.n) == (1.0, 2.75, 4.5, 6.25, 8)
     strata = [r.s for r in df.select(cuts.stratum(F.col("rating")).alias("s")).orderBy("rating").collect()]
     assert strata == [0, 0, 1, 1, 2, 2, 3, 3]
+
+
+def test_property_random_frames(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(
+        st.integers(1, 8),
+        st.one_of(st.none(), st.integers(1, 6)),
+        st.sampled_from([0.5, 1.0, 2.5, 3.0, 3.5, 4.0, 5.0]),
+        st.one_of(st.none(), st.integers(1999, 2001)),
+    )
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(row, min_size=1, max_size=60), st.integers(1, 5), st.sampled_from(["0.1", "0.25", "0.5", "1"]), st.integers(1, 5))
+    def check(rows, seed, p, partitions):
+        assert run(spark, rows, seed, p, partitions=partitions, bits=4) == brute_force(rows, seed, p)
+
+    check()
