@@ -1,9 +1,11 @@
-"""Tail probabilities of Student's t and Fisher's F, as vectorised pandas UDFs.
+"""Tail probabilities of Student's t and Fisher's F.
 
 Spark SQL has no t or F distribution functions, so the p-values of a
 regression summary are computed here from the regularised incomplete beta
 function, evaluated with Lentz's continued fraction (Numerical Recipes,
-section 6.4). Inputs are one value per regression, never per rating.
+section 6.4). A single regression evaluates them on its few scalars; the
+vectorised pandas UDFs serve many regressions at once, one row each (for
+example one regression per group), never one row per rating.
 """
 
 from __future__ import annotations

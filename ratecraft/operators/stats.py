@@ -14,7 +14,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.functions.distributions import f_p_value, t_p_value
+from ratecraft.functions.distributions import f_upper_p, t_two_sided_p
 
 OLS_COLUMNS = [
     "n_points", "intercept", "slope", "intercept_se", "slope_se", "intercept_t", "slope_t",
@@ -75,16 +75,15 @@ def ols_summary(points: DataFrame, x: str, y: str) -> DataFrame:
             ),
             "f_stat": F.when(enough, _div(F.col("syy") - F.col("rss"), _div(F.col("rss"), dfree))),
         }
-    ).withColumns(
-        {
-            "slope_p": F.when(enough, t_p_value(F.col("slope_t"), dfree)),
-            "intercept_p": F.when(enough, t_p_value(F.col("intercept_t"), dfree)),
-            "f_p": F.when(enough, f_p_value(F.col("f_stat"), F.lit(1.0), dfree)),
-        }
     )
-    # The summary is one row: its values (p-values included, computed on an executor) come back
-    # as scalars and become literals of the residual pass, so no join of one-row tables is needed.
-    head = summary.select(*[F.col(c) for c in OLS_COLUMNS[:14]]).first()
+    # The summary is one row: its values come back as scalars, the three tail probabilities are
+    # evaluated on them, and all become literals of the residual pass (no join of one-row tables).
+    values = summary.select(*[c for c in OLS_COLUMNS[:14] if not c.endswith("_p")]).first().asDict()
+    df_resid = values["n_points"] - 2.0 if values["n_points"] >= 3 else None
+    values["slope_p"] = t_two_sided_p(values["slope_t"], df_resid)
+    values["intercept_p"] = t_two_sided_p(values["intercept_t"], df_resid)
+    values["f_p"] = f_upper_p(values["f_stat"], 1.0, df_resid)
+    head = values
     literals = [F.lit(head["n_points"]).cast("bigint").alias("n_points")]
     literals += [F.lit(head[c]).cast("double").alias(c) for c in OLS_COLUMNS[1:14]]
     names = ["resid_min", "resid_q1", "resid_median", "resid_q3", "resid_max"]

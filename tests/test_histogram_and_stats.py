@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratecraft.functions.distributions import f_upper_p, incomplete_beta, t_two_sided_p
 from ratecraft.operators.histogram import equal_width_histogram, log10_histogram
@@ -149,3 +150,16 @@ def test_penalised_spline_matches_direct_solve(spark):
         assert fit == pytest.approx(expected, abs=1e-8)
     auto = penalised_spline_trend(df, "x", "y").collect()
     assert len(auto) == 80 and all(r.se is not None and r.se >= 0 for r in auto)
+
+
+def test_tail_probability_udfs_match_scalars(spark):
+    from ratecraft.functions.distributions import f_p_value, t_p_value
+
+    df = spark.createDataFrame([(1.5, 4.0), (-2.0, 10.0), (None, 3.0), (0.3, 0.0)], "t DOUBLE, d DOUBLE")
+    rows = df.select("t", "d", t_p_value("t", "d").alias("p"), f_p_value(df.t * df.t, F.lit(1.0), "d").alias("fp")).collect()
+    for r in rows:
+        expected = t_two_sided_p(r.t, r.d)
+        if expected is None:
+            assert r.p is None
+        else:
+            assert r.p == pytest.approx(expected) and r.fp == pytest.approx(expected)
