@@ -75,6 +75,12 @@ def _lam(x: float) -> Column:
     return F.lit(float(x))
 
 
+def movie_from_sums(sums: DataFrame, mu: float | None, movie_key: str = "movie_id") -> DataFrame:
+    """movie_id, n, s = sum(r - mu) from per-movie rating sums."""
+    mu_lit = F.lit(mu if mu is not None else 0.0)
+    return sums.select(movie_key, "n", (F.col("sum_r") - F.col("n") * mu_lit).alias("s"))
+
+
 def fit_effects(
     train: DataFrame,
     lambdas: Sequence[float] = (0.0,),
@@ -88,7 +94,7 @@ def fit_effects(
 
     ``train`` must not contain NULL ratings. mu is computed first and used as
     a literal; everything else is lazy unless ``materialize`` is given: it
-    receives each effect table by name ('movie', 'user', 'third') and
+    receives each table by name ('movie_sums', 'user', 'third') and
     returns the table to continue from, typically a written copy, so that no
     later step recomputes an earlier one.
     """
@@ -97,12 +103,14 @@ def fit_effects(
     if len(lambdas) > MAX_LAMBDAS_PER_PASS:
         raise ValueError(f"fit at most {MAX_LAMBDAS_PER_PASS} penalties per pass; split the grid")
     K = len(lambdas)
-    stats = train.agg(F.avg(rating).alias("mu"), F.count("*").alias("n")).first()
-    mu, n_train = stats["mu"], stats["n"]
+    # Rating sums per movie come first; mu follows from that small table, not another scan.
+    sums = keep("movie_sums", train.groupBy(movie_key).agg(F.count("*").alias("n"), F.sum(rating).alias("sum_r")))
+    stats = sums.agg(F.try_divide(F.sum("sum_r"), F.sum("n")).alias("mu"), F.sum("n").alias("n")).first()
+    mu, n_train = stats["mu"], stats["n"] or 0
     mu_lit = F.lit(mu if mu is not None else 0.0)
     resid = F.col(rating) - mu_lit
 
-    movie = keep("movie", train.groupBy(movie_key).agg(F.count("*").alias("n"), F.sum(resid).alias("s")))
+    movie = movie_from_sums(sums, mu, movie_key)
     movie_stats = movie.select(movie_key, F.col("n").alias("_nm"), F.col("s").alias("_sm"))
 
     def movie_effect(k: int) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators.catalog import movie_years
-from ratecraft.operators.effects import EffectModel, fit_effects
+from ratecraft.operators.effects import EffectModel, fit_effects, movie_from_sums
 from ratecraft.operators.joins import null_safe_join
 from ratecraft.operators.prepare import PREPARED_COLUMNS, prepare_with_title_year, release_year_audit
 from ratecraft.operators.splits import cold_start_repair, stratified_holdout
@@ -165,13 +165,13 @@ class RatingAnalysis:
         digest = hashlib.sha1(repr(key[0]).encode()).hexdigest()[:12]
         name = f"effects_{third_key}_{digest}"
         store = self.store
-        if all(store.has(f"{name}/{part}") for part in ("mean", "movie", "user", "third")):
+        if all(store.has(f"{name}/{part}") for part in ("mean", "movie_sums", "user", "third")):
             mean = store.read(f"{name}/mean").first()
             model = EffectModel(
                 lambdas=list(key[0]),
                 mu=mean["mu"],
                 n_train=mean["n"],
-                movie=store.read(f"{name}/movie"),
+                movie=movie_from_sums(store.read(f"{name}/movie_sums"), mean["mu"]),
                 user=store.read(f"{name}/user"),
                 third=store.read(f"{name}/third"),
                 third_key=third_key,
