@@ -1,6 +1,6 @@
 """Run one named job from the command line.
 
-    spark-submit --py-files ratecraft.zip -m ratecraft JOB INPUT_FOLDER [--output PATH] [--show N]
+    spark-submit --py-files ratecraft.zip ratecraft/__main__.py JOB INPUT_FOLDER [--output PATH] [--show N]
     python -m ratecraft model_comparison /data/ratings-drop --show 10
 
 The job's result is written as parquet to ``--output`` (the path must not
