@@ -67,13 +67,17 @@ class AppendLog:
         )
 
 
-def new_rows(rows: DataFrame, log: AppendLog) -> DataFrame:
+def delivery_dates(rows: DataFrame) -> list:
+    """Distinct delivery dates of the rows' sources: one value per drop day, not per line."""
+    return [r[0] for r in rows.select(delivery_date(F.col("source"))).distinct().collect()]
+
+
+def new_rows(rows: DataFrame, log: AppendLog, dates: list | None = None) -> DataFrame:
     """Rows whose (source, line_no) the log does not hold yet.
 
-    The delivery dates of ``rows`` are collected first (one value per drop
-    day, not per line) and prune the log to those partitions.
+    The delivery dates of ``rows`` prune the log to those partitions.
     """
-    dates = [r[0] for r in rows.select(delivery_date(F.col("source"))).distinct().collect()]
+    dates = delivery_dates(rows) if dates is None else dates
     return rows.join(log.keys_on(dates), KEY, "left_anti")
 
 
@@ -84,5 +88,6 @@ def load_rating_drops(lines: DataFrame, rating_log: AppendLog, quarantine: Appen
     and the anti joins do not re-read the drops.
     """
     judged = judge_rating_lines(lines).checkpoint()
-    rating_log.append(new_rows(valid_rating_rows(judged), rating_log))
-    quarantine.append(new_rows(quarantined_lines(judged), quarantine))
+    dates = delivery_dates(judged)
+    rating_log.append(new_rows(valid_rating_rows(judged), rating_log, dates))
+    quarantine.append(new_rows(quarantined_lines(judged), quarantine, dates))
