@@ -35,7 +35,7 @@ from ratecraft.operators.prepare import (
 )
 from ratecraft.operators.smoothing import loess_trend
 from ratecraft.operators.splines import penalised_spline_trend
-from ratecraft.operators.splits import approx_strata_cuts, exact_fraction, quota
+from ratecraft.operators.splits import exact_fraction, quota
 from ratecraft.operators.stats import correlation_matrix, ols_summary
 from ratecraft.plans.analysis import (
     CODE_DIGEST,

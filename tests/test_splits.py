@@ -135,3 +135,18 @@ def test_property_random_frames(spark):
         assert run(spark, rows, seed, p, partitions=partitions, bits=4) == brute_force(rows, seed, p)
 
     check()
+
+
+def test_approximate_cuts_keep_exact_quotas(spark):
+    from ratecraft.operators.splits import approx_strata_cuts
+
+    rows = sample_rows(500, seed=5)
+    df = spark.createDataFrame(rows, SCHEMA)
+    cuts = approx_strata_cuts(df)
+    values = {r[2] for r in rows}
+    assert {cuts.q1, cuts.q2, cuts.q3} <= values and cuts.n == len(rows)
+    got = stratified_holdout(df, 3, "0.15", cuts=cuts).collect()
+    by = {}
+    for r in got:
+        by.setdefault(r.stratum, []).append(r.held_out)
+    assert all(sum(v) == math.ceil(len(v) * Fraction("0.15")) for v in by.values())
