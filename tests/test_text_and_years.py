@@ -97,3 +97,54 @@ def test_open_range_excludes_bounds(spark):
     df = spark.createDataFrame([(25,), (26,), (74,), (75,), (None,)], "age INT")
     kept = [r.age for r in df.where((F.col("age") > 25) & (F.col("age") < 75)).collect()]
     assert sorted(kept) == [26, 74]
+
+
+def reference_parse(line: str):
+    """The parsing rules stated plainly in Python, for comparison."""
+    import re
+
+    if line.endswith("\r"):
+        line = line[:-1]
+    parts = line.split("::")
+    if len(parts) > 4:
+        return (None, None, None, None)
+    parts = [re.sub(r"^[ \t]+|[ \t]+$", "", p) for p in parts] + [None] * (4 - len(parts))
+
+    def integer(t):
+        if t is None or not re.fullmatch(r"[+-]?[0-9]+", t):
+            return None
+        v = int(t)
+        return v if -(2**63) <= v < 2**63 else None
+
+    def decimal(t):
+        if t is None or not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t):
+            return None
+        return float(t)
+
+    return (integer(parts[0]), integer(parts[1]), decimal(parts[2]), integer(parts[3]))
+
+
+def test_rating_parser_against_plain_rules(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    field = st.one_of(
+        st.integers(-5, 10**12).map(str),
+        st.sampled_from(["3.5", "3,5", "4.", ".5", "x1", "", " 7 ", "\t8", "99999999999999999999", "1e3", "+2", "-0"]),
+    )
+    line = st.builds(
+        lambda fs, sep, cr: sep.join(fs) + ("\r" if cr else ""),
+        st.lists(field, min_size=1, max_size=6),
+        st.sampled_from(["::", " :: "]),
+        st.booleans(),
+    )
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(line, min_size=1, max_size=40))
+    def check(lines):
+        df = spark.createDataFrame([("s", i, l) for i, l in enumerate(lines)], "source STRING, line_no BIGINT, line STRING")
+        got = {r.line_no: tuple(r)[2:] for r in parse_rating_lines(df).collect()}
+        for i, l in enumerate(lines):
+            assert got[i] == reference_parse(l), (l, got[i])
+
+    check()
