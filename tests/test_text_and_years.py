@@ -148,3 +148,33 @@ def test_rating_parser_against_plain_rules(spark):
             assert got[i] == reference_parse(l), (l, got[i])
 
     check()
+
+
+def reference_movie_parse(line: str):
+    """Catalog parsing rules stated plainly in Python, for comparison."""
+    import re
+
+    if line.endswith("\r"):
+        line = line[:-1]
+    parts = line.split("::", 2) + ["", ""]
+    id_text = re.sub(r"^[ \t]+|[ \t]+$", "", parts[0])
+    movie_id = int(id_text) if re.fullmatch(r"[+-]?[0-9]+", id_text) and -(2**63) <= int(id_text) < 2**63 else None
+    return (movie_id, parts[1], parts[2])
+
+
+def test_movie_parser_against_plain_rules(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    piece = st.sampled_from(["12", " 7", "x9", "", "Title (1999)", '"Q" Town: II', "A|B", "::", ":", "Ünïcødé 映画", "  "])
+    line = st.builds(lambda ps, cr: "::".join(ps) + ("\r" if cr else ""), st.lists(piece, min_size=1, max_size=5), st.booleans())
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(line, min_size=1, max_size=40))
+    def check(lines):
+        df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "line_no BIGINT, line STRING")
+        got = {r.line_no: tuple(r)[1:] for r in parse_movie_lines(df).collect()}
+        for i, l in enumerate(lines):
+            assert got[i] == reference_movie_parse(l), (l, got[i])
+
+    check()
