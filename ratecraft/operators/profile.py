@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -116,3 +116,33 @@ def rating_scale_audit(rows: DataFrame, rating: str = "rating", year: str = "yea
         F.count_if(r.isNotNull() & ~on_scale).alias("n_off_scale"),
         F.count_if(half & (F.col(year) < half_star_from)).alias("n_early_half_star"),
     )
+
+
+def key_concentration(rows: DataFrame, keys: dict[str, str], tops: tuple[int, ...] = (1, 10, 100)) -> DataFrame:
+    """Share of rows held by the k most frequent keys, per key column.
+
+    Per dimension and k: n_rows held by the top k keys (ties broken by key
+    value), their share of all rows and the number of distinct keys (NULL is
+    a key). Keys are counted once per dimension (a map-side combined
+    aggregate, checkpointed); the largest k is one distributed take-ordered
+    that moves at most k rows per partition, and the smaller k reuse it.
+    This is the measurement behind choosing broadcast thresholds and salting.
+    """
+    out = None
+    k_max = max(tops)
+    for dimension, col in keys.items():
+        counts = rows.groupBy(col).agg(F.count("*").alias("n")).checkpoint()
+        stats = counts.agg(F.count("*").alias("n_keys"), F.sum("n").alias("total")).first()
+        order = [F.desc("n"), F.col(col).asc_nulls_first()]
+        top = counts.orderBy(*order).limit(k_max)
+        ranked = top.withColumn("_rank", F.row_number().over(Window.orderBy(*order)))
+        for k in tops:
+            part = ranked.where(F.col("_rank") <= k).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows")).select(
+                F.lit(dimension).alias("dimension"),
+                F.lit(k).alias("top_k"),
+                "n_rows",
+                F.try_divide(F.col("n_rows").cast("double"), F.lit(float(stats["total"] or 0))).alias("share"),
+                F.lit(stats["n_keys"]).cast("bigint").alias("n_keys"),
+            )
+            out = part if out is None else out.unionByName(part)
+    return out

@@ -319,6 +319,19 @@ ORACLES: dict[str, str] = {
         count(*) FILTER (WHERE rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2) AND rating * 2 % 2 = 1
                            AND year_rated < 2003) AS n_early_half_star
       FROM prepared GROUP BY year_rated""",
+    "rating_key_concentration": """WITH uc AS (SELECT user_id AS k, count(*) AS n FROM ratings GROUP BY 1),
+        mc AS (SELECT movie_id AS k, count(*) AS n FROM ratings GROUP BY 1),
+        ur AS (SELECT n, row_number() OVER (ORDER BY n DESC, k NULLS FIRST) AS r FROM uc),
+        mr AS (SELECT n, row_number() OVER (ORDER BY n DESC, k NULLS FIRST) AS r FROM mc),
+        tops AS (SELECT * FROM (VALUES (1), (10), (100)) t(top_k)),
+        total AS (SELECT count(*) AS t FROM ratings)
+      SELECT 'user' AS dimension, top_k, CAST(coalesce((SELECT sum(n) FROM ur WHERE r <= top_k), 0) AS BIGINT) AS n_rows,
+        coalesce((SELECT sum(n) FROM ur WHERE r <= top_k), 0) / (SELECT t FROM total) AS share,
+        (SELECT count(*) FROM uc) AS n_keys FROM tops
+      UNION ALL
+      SELECT 'movie', top_k, CAST(coalesce((SELECT sum(n) FROM mr WHERE r <= top_k), 0) AS BIGINT),
+        coalesce((SELECT sum(n) FROM mr WHERE r <= top_k), 0) / (SELECT t FROM total),
+        (SELECT count(*) FROM mc) FROM tops""",
     # Splits
     "stratified_holdout": STRATIFIED_HOLDOUT_SQL + f" SELECT {_PREPARED_COLS}, stratum, held_out FROM first_holdout",
     "cold_start_repair": COLD_START_REPAIR_SQL

@@ -177,6 +177,12 @@ def rating_scale_audit(spark: SparkSession, folder: str) -> DataFrame:
     return P.rating_scale_audit(analysis_for(spark, folder).prepared())
 
 
+def rating_key_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the rating log held by the top 1, 10 and 100 users and movies."""
+    ratings = read_table(spark, folder, "ratings")
+    return P.key_concentration(ratings, {"user": "user_id", "movie": "movie_id"})
+
+
 def approx_distinct_users_movies(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog++ estimates of distinct users and movies (1% relative standard error)."""
     ratings = read_table(spark, folder, "ratings")

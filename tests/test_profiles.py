@@ -43,3 +43,13 @@ def test_repeated_pairs_count_rows_copies_and_values(spark):
     )
     got = {(r.user_id, r.movie_id): tuple(r)[2:] for r in repeated_pairs(df).collect()}
     assert got == {(1, 5): (3, 2, 2, 10, 20), (2, None): (2, 2, 0, 7, 7)}
+
+
+def test_key_concentration_top_shares(spark):
+    from ratecraft.operators.profile import key_concentration
+
+    rows = [(1, 10)] * 6 + [(2, 10)] * 3 + [(3, None)]
+    df = spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT")
+    got = {(r.dimension, r.top_k): (r.n_rows, r.share, r.n_keys) for r in key_concentration(df, {"user": "user_id", "movie": "movie_id"}, (1, 2, 5)).collect()}
+    assert got[("user", 1)] == (6, 0.6, 3) and got[("user", 2)] == (9, 0.9, 3) and got[("user", 5)] == (10, 1.0, 3)
+    assert got[("movie", 1)] == (9, 0.9, 2) and got[("movie", 5)] == (10, 1.0, 2)
