@@ -106,3 +106,29 @@ def test_long_form_has_mean_row_per_penalty(frames):
     means = [r for r in rows if r.factor == "mean"]
     assert [(r["lambda"], r.effect, r.n) for r in sorted(means, key=lambda r: r["lambda"])] == [(0.0, 3.0, 5), (1.0, 3.0, 5)]
     assert len(rows) == 2 * (1 + 3 + 3 + 2)
+
+
+def test_skewed_keys_match_direct_computation(spark):
+    import pandas as pd
+
+    rows = []
+    rows += [(1, 100, 30, 4.0)] * 300  # one group of copies holds a third of the rows
+    rows += [(2, m, 20 + m % 5, float(1 + m % 5)) for m in range(300)]  # one user rates many movies
+    rows += [(u, 7, 25, float(1 + u % 5)) for u in range(3, 303)]  # one movie rated by many users
+    df = spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, age INT, rating DOUBLE").repartition(5)
+    lam = 2.0
+    model = fit_effects(df, [0.0, lam])
+    pdf = pd.DataFrame(rows, columns=["user_id", "movie_id", "age", "rating"])
+    mu = pdf.rating.mean()
+    g = pdf.assign(r=pdf.rating - mu).groupby("movie_id").r
+    bm = (g.sum() / (g.count() + lam)).rename("bm")
+    pdf = pdf.join(bm, on="movie_id")
+    g = pdf.assign(r=pdf.rating - mu - pdf.bm).groupby("user_id").r
+    bu = (g.sum() / (g.count() + lam)).rename("bu")
+    pdf = pdf.join(bu, on="user_id")
+    g = pdf.assign(r=pdf.rating - mu - pdf.bm - pdf.bu).groupby("age").r
+    ba = g.sum() / (g.count() + lam)
+    assert model.mu == pytest.approx(mu)
+    for factor, expected in (("movie", bm), ("user", bu), ("age", ba)):
+        got = effects(model, factor, 1)
+        assert got == pytest.approx(expected.to_dict(), abs=1e-12)
