@@ -48,3 +48,20 @@ def test_split_reads_prune_partitions_and_columns(spark, sf_small):
     assert re.search(r"PartitionFilters: \[.*split", text)
     read_schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
     assert "title" not in read_schema and "genres" not in read_schema
+
+
+def test_prepare_broadcasts_the_catalog_lookup(spark, sf_small):
+    from ratecraft.operators.prepare import prepare_with_title_year
+    from ratecraft.plans.analysis import analysis_for
+
+    a = analysis_for(spark, sf_small)
+    text = plan(prepare_with_title_year(a.table("ratings"), a.years()))
+    assert "BroadcastHashJoin" in text
+    scan = re.search(r"FileScan parquet \[([^\]]*)\][^\n]*ratings\.parquet", text)
+    assert scan and set(scan.group(1).split(",")) and "rated_epoch" in scan.group(1)
+
+
+def test_scoring_collapses_rows_before_joining_effects(spark, sf_small):
+    text = plan(queries.model_comparison(spark, sf_small))
+    first_join = text.find("Join")
+    assert first_join > 0 and "HashAggregate" in text[first_join:]
