@@ -101,7 +101,8 @@ def fit_effects(
     keep = materialize or (lambda name, df: df)
     lambdas = [float(x) for x in lambdas]
     if len(lambdas) > MAX_LAMBDAS_PER_PASS:
-        raise ValueError(f"fit at most {MAX_LAMBDAS_PER_PASS} penalties per pass; split the grid")
+        names = {"third_key": third_key, "rating": rating, "user_key": user_key, "movie_key": movie_key}
+        return _fit_in_passes(train, lambdas, keep, names)
     K = len(lambdas)
     # Rating sums per movie come first; mu follows from that small table, not another scan.
     sums = keep("movie_sums", train.groupBy(movie_key).agg(F.count("*").alias("n"), F.sum(rating).alias("sum_r")))
@@ -165,6 +166,31 @@ def fit_effects(
     )
 
 
+def _fit_in_passes(
+    train: DataFrame, lambdas: list[float], keep: Callable[[str, DataFrame], DataFrame], names: dict[str, str]
+) -> EffectModel:
+    """A long grid, fitted some penalties at a time; the effects of all passes are then put side by side."""
+    parts = []
+    for i in range(0, len(lambdas), MAX_LAMBDAS_PER_PASS):
+        def keep_pass(part: str, df: DataFrame, i: int = i) -> DataFrame:
+            return keep(part if part == "movie_sums" else f"{part}_from_{i}", df)
+
+        parts.append(fit_effects(train, lambdas[i : i + MAX_LAMBDAS_PER_PASS], materialize=keep_pass, **names))
+
+    def together(tables: list[DataFrame], key: str) -> DataFrame:
+        out = tables[0]
+        for table in tables[1:]:
+            more = table.select(key, F.col("effect").alias("_more"))
+            out = null_safe_join(out, more, [key], "inner").select(key, "n", F.concat("effect", "_more").alias("effect"))
+        return out
+
+    first = parts[0]
+    first.lambdas = lambdas
+    first.user = keep("user", together([p.user for p in parts], names["user_key"]))
+    first.third = keep("third", together([p.third for p in parts], names["third_key"]))
+    return first
+
+
 def persist_model(model: EffectModel) -> EffectModel:
     """Cache the three effect tables; later scoring reuses them without refitting."""
     for name in ("movie", "user", "third"):
