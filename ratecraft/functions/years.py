@@ -9,7 +9,7 @@ SECONDS_PER_DAY = 86400
 # First run of four ASCII digits anywhere in a title.
 FIRST_YEAR_PATTERN = "[0-9]{4}"
 # A closing '(yyyy)' at the end of a title, trailing blanks allowed.
-SUFFIX_YEAR_PATTERN = r"\(([0-9]{4})\)\s*$"
+SUFFIX_YEAR_PATTERN = r"\(([0-9]{4})\)[ \t]*\z"
 
 
 def epoch_year(epoch_seconds: Column) -> Column:

@@ -15,19 +15,36 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
-    if uri.startswith("file:"):
-        path = uri[len("file:") :]
-        while path.startswith("//"):
-            path = path[1:]
-        return pafs.LocalFileSystem(), path
-    if "://" not in uri:
-        return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(uri)
+class SharedFiles:
+    """Files as Spark itself sees them: any Hadoop filesystem, and the default one where a path has no scheme."""
+
+    def __init__(self, spark: SparkSession):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._conf = spark._jsc.hadoopConfiguration()
+
+    def exists(self, path: str) -> bool:
+        target = self._path(path)
+        return target.getFileSystem(self._conf).exists(target)
+
+    def folders(self, path: str) -> list[str]:
+        """Names of the folders inside ``path``, in order; none if it doesn't exist."""
+        target = self._path(path)
+        filesystem = target.getFileSystem(self._conf)
+        if not filesystem.exists(target):
+            return []
+        return sorted(f.getPath().getName() for f in filesystem.listStatus(target) if f.isDirectory())
+
+    def files(self, path: str) -> list[tuple[str, int, int]]:
+        """(path, size, modification time) of every file at or below ``path``, in order."""
+        target = self._path(path)
+        found, out = target.getFileSystem(self._conf).listFiles(target, True), []
+        while found.hasNext():
+            f = found.next()
+            out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+        return sorted(out)
 
 
 def input_fingerprint(spark: SparkSession, paths: Sequence[str], extra: object = None) -> str:
@@ -35,18 +52,8 @@ def input_fingerprint(spark: SparkSession, paths: Sequence[str], extra: object =
 
     Only file metadata is listed; no Spark job runs and no file is opened.
     """
-    entries = []
-    for path in paths:
-        filesystem, local = _filesystem(path)
-        info = filesystem.get_file_info(local)
-        if info.type == pafs.FileType.Directory:
-            infos = filesystem.get_file_info(pafs.FileSelector(local, recursive=True))
-        else:
-            infos = [info]
-        for i in sorted(infos, key=lambda i: i.path):
-            if i.type == pafs.FileType.File:
-                entries.append([i.path, i.size, str(i.mtime_ns)])
-    text = json.dumps([entries, extra], sort_keys=True, default=str)
+    files = SharedFiles(spark)
+    text = json.dumps([[files.files(path) for path in paths], extra], sort_keys=True, default=str)
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
@@ -56,14 +63,13 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.files = SharedFiles(spark)
 
     def _committed(self, name: str) -> str | None:
-        filesystem, base = _filesystem(f"{self.root}/{name}")
-        listing = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-        attempts = sorted(i.path for i in listing if i.type == pafs.FileType.Directory and i.base_name.startswith("attempt-"))
-        for attempt in attempts:
-            if filesystem.get_file_info(attempt + "/_SUCCESS").type == pafs.FileType.File:
-                return f"{self.root}/{name}/{attempt.rsplit('/', 1)[1]}"
+        for attempt in self.files.folders(f"{self.root}/{name}"):
+            path = f"{self.root}/{name}/{attempt}"
+            if attempt.startswith("attempt-") and self.files.exists(f"{path}/_SUCCESS"):
+                return path
         return None
 
     def read(self, name: str) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +43,21 @@ LAYOUT_VERSION = 2
 
 
 def _code_digest() -> str:
-    """Digest of this package's source, so tables written by other code are never reused."""
-    import pathlib
+    """Digest of this package's source, so tables written by other code are never reused.
 
-    root = pathlib.Path(__file__).resolve().parent.parent
+    The source is read through the import system, so it is found in a zip as well.
+    """
     h = hashlib.sha256()
-    for path in sorted(root.rglob("*.py")):
-        h.update(path.relative_to(root).as_posix().encode())
-        h.update(path.read_bytes())
+
+    def add(folder, name: str) -> None:
+        for item in sorted(folder.iterdir(), key=lambda i: i.name):
+            if item.is_dir() and item.name not in ("__pycache__", "llm"):
+                add(item, f"{name}/{item.name}")
+            elif item.name.endswith(".py"):
+                h.update(f"{name}/{item.name}".encode())
+                h.update(item.read_bytes())
+
+    add(resources.files("ratecraft"), "")
     return h.hexdigest()[:16]
 
 
@@ -62,9 +70,7 @@ class RatingAnalysis:
     def __init__(self, spark: SparkSession, folder: str, store_root: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        inputs = [table_path(self.folder, n) for n in ("ratings", "movie_lines", "year_fixes")]
-        fingerprint = input_fingerprint(spark, inputs, extra=[LAYOUT_VERSION, CODE_DIGEST])
-        root = store_root or f"{work_root(spark)}/analysis-{fingerprint}"
+        root = store_root or f"{work_root(spark)}/analysis-{analysis_fingerprint(spark, self.folder)}"
         self.store = TableStore(spark, root)
         self._models: dict[tuple, EffectModel] = {}
 
@@ -135,10 +141,11 @@ class RatingAnalysis:
             )
             return validation.unionByName(labelled)
 
-        fresh = not self.store.has("rating_split")
         split = self.store.table("rating_split", build, partition_by=["split"]).select(*PREPARED_COLUMNS, "split")
-        if fresh:
+        # The check leaves a mark, so that a run stopped in between is checked by the next one.
+        if not self.store.has("rating_split_checked"):
             check_validation_keys(split)
+            self.store.table("rating_split_checked", lambda: self.spark.range(1))
         return split
 
     def rows(self, *labels: str) -> DataFrame:
@@ -193,6 +200,12 @@ class RatingAnalysis:
         self._models[key] = model
         return model
 
+    def model_at(self, lam: float) -> tuple[EffectModel, int]:
+        """A model fitted with penalty ``lam`` and the penalty's place in it; any value will do."""
+        if lam in LAMBDA_GRID:
+            return self.model(), self.grid_index(lam)
+        return self.model((float(lam),)), 0
+
     def grid_index(self, lam: float, lambdas: list[float] | None = None) -> int:
         grid = lambdas or LAMBDA_GRID
         for i, x in enumerate(grid):
@@ -232,13 +245,20 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-_CACHE: dict[tuple[int, str], RatingAnalysis] = {}
+def analysis_fingerprint(spark: SparkSession, folder: str) -> str:
+    """Digest of the input files as they are now and of the code."""
+    inputs = [table_path(folder, n) for n in ("ratings", "movie_lines", "year_fixes")]
+    return input_fingerprint(spark, inputs, extra=[LAYOUT_VERSION, CODE_DIGEST])
+
+
+_CACHE: dict[tuple[str, str, str], RatingAnalysis] = {}
 _LOCK = threading.Lock()
 
 
 def analysis_for(spark: SparkSession, folder: str) -> RatingAnalysis:
-    """One RatingAnalysis per session and input folder."""
-    key = (id(spark), folder.rstrip("/"))
+    """The analysis of a folder as it is now: changed input files start a new one."""
+    folder = folder.rstrip("/")
+    key = (spark.sparkContext.applicationId, folder, analysis_fingerprint(spark, folder))
     with _LOCK:
         if key not in _CACHE:
             _CACHE[key] = RatingAnalysis(spark, folder)

@@ -17,6 +17,8 @@ Terms used below:
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,20 +38,19 @@ from ratecraft.operators.prepare import (
 from ratecraft.operators.smoothing import loess_trend
 from ratecraft.operators.splines import penalised_spline_trend
 from ratecraft.operators.splits import exact_fraction, quota
+from ratecraft.operators.splits import stratified_holdout as draw_holdout
 from ratecraft.operators.stats import correlation_matrix, ols_summary
 from ratecraft.plans.analysis import (
-    CODE_DIGEST,
-    LAMBDA_GRID,
     VALIDATION_LAMBDA,
     VALIDATION_P,
+    VALIDATION_SEED,
     analysis_for,
     unknown_validation_keys,
 )
 from ratecraft.sources import movie_lines as ML
 from ratecraft.sources import rating_lines as RL
 from ratecraft.sources.drops import QUARANTINE_SCHEMA, RATING_LOG_SCHEMA, AppendLog, load_rating_drops
-from ratecraft.sources.tables import read_table, table_path
-from ratecraft.operators.store import input_fingerprint
+from ratecraft.sources.tables import read_table
 from ratecraft.session import work_root
 
 AGE_WINDOW = (25, 75)
@@ -78,8 +79,8 @@ def rating_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rating_logs(spark: SparkSession, folder: str) -> tuple[AppendLog, AppendLog]:
-    fp = input_fingerprint(spark, [table_path(folder, "rating_lines")], extra=CODE_DIGEST)
-    base = f"{work_root(spark)}/rating-drops-{fp}"
+    """The rating log and quarantine of a drop folder: one lasting place for all its deliveries."""
+    base = f"{work_root(spark)}/rating-drops-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
     return AppendLog(spark, f"{base}/rating_log", RATING_LOG_SCHEMA), AppendLog(spark, f"{base}/quarantine", QUARANTINE_SCHEMA)
 
 
@@ -202,9 +203,12 @@ def three_way_split(spark: SparkSession, folder: str) -> DataFrame:
     return analysis_for(spark, folder).split()
 
 
-def stratified_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    """The first holdout (seed 1, p 0.1) before cold-start repair, with strata."""
-    first = analysis_for(spark, folder).first_holdout()
+def stratified_holdout(spark: SparkSession, folder: str, seed: int = VALIDATION_SEED, p: str = VALIDATION_P) -> DataFrame:
+    """A holdout of a fraction ``p`` before cold-start repair, with strata; by default the validation split's."""
+    a = analysis_for(spark, folder)
+    if (seed, str(p)) != (VALIDATION_SEED, VALIDATION_P):
+        return draw_holdout(a.frame(), seed, str(p)).select(*PREPARED_COLUMNS, "stratum", "held_out")
+    first = a.first_holdout()
     return first.select(*PREPARED_COLUMNS, "stratum", (F.col("held_out") | F.col("repaired")).alias("held_out"))
 
 
@@ -354,7 +358,7 @@ def global_mean_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _grid_model(spark: SparkSession, folder: str) -> E.EffectModel:
-    return analysis_for(spark, folder).model(tuple(LAMBDA_GRID))
+    return analysis_for(spark, folder).model()
 
 
 def movie_effects(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,10 +385,7 @@ def year_effects(spark: SparkSession, folder: str) -> DataFrame:
 def regularized_effects(spark: SparkSession, folder: str, lam: float = VALIDATION_LAMBDA) -> DataFrame:
     """The shrunk model at one penalty as a long table: factor, key, effect, n."""
     a = analysis_for(spark, folder)
-    if lam in LAMBDA_GRID:
-        model, k = _grid_model(spark, folder), a.grid_index(lam)
-    else:
-        model, k = a.model((float(lam),)), 0
+    model, k = a.model_at(lam)
     return E.effects_long(model, k).select("factor", "key", "effect", "n")
 
 
@@ -402,7 +403,8 @@ def mean_only_model(spark: SparkSession, folder: str) -> DataFrame:
 def predict_ratings(spark: SparkSession, folder: str, lam: float = 0.0) -> DataFrame:
     """Every test row with mu + movie + user + age effects (NULL for unseen keys)."""
     a = analysis_for(spark, folder)
-    return S.predict_rows(_grid_model(spark, folder), a.test(), a.grid_index(lam))
+    model, k = a.model_at(lam)
+    return S.predict_rows(model, a.test(), k)
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,17 +441,15 @@ def best_lambda(spark: SparkSession, folder: str) -> DataFrame:
 def validate_model(spark: SparkSession, folder: str, lam: float = VALIDATION_LAMBDA) -> DataFrame:
     """Validation error of the model fitted on train at one penalty."""
     a = analysis_for(spark, folder)
-    if lam in LAMBDA_GRID:
-        model, k = _grid_model(spark, folder), a.grid_index(lam)
-    else:
-        model, k = a.model((float(lam),)), 0
+    model, k = a.model_at(lam)
     return S.score_at(model, a.validation(), k)
 
 
 def validation_by_cold_start(spark: SparkSession, folder: str, lam: float = VALIDATION_LAMBDA) -> DataFrame:
     """Validation error at one penalty per class of unseen keys (movie, user, age), strict and zero-filled."""
     a = analysis_for(spark, folder)
-    return S.score_by_cold_start(_grid_model(spark, folder), a.validation(), a.grid_index(lam))
+    model, k = a.model_at(lam)
+    return S.score_by_cold_start(model, a.validation(), k)
 
 
 def tune_then_validate(spark: SparkSession, folder: str) -> DataFrame:
@@ -608,8 +608,12 @@ def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
         best = sweep.where(F.col("rmse").isNotNull()).orderBy("rmse", "lambda").limit(1).select(
             F.lit("best").alias("stage"), full, "lambda", "rmse", "n_rows", "n_scored"
         )
-        val = S.long_scores(validation, [f"k{k_val}"], "lambda", [VALIDATION_LAMBDA]).select(
-            F.lit("validation").alias("stage"), full, "lambda", "rmse", "n_rows", "n_scored"
+        scores = S.long_scores(validation, [f"k{k_val}"], "lambda", [VALIDATION_LAMBDA])
+        stage = spark.range(1).select(F.lit(VALIDATION_LAMBDA).alias("lambda"))  # has its row even without validation rows
+        val = stage.join(scores, "lambda", "left").select(
+            F.lit("validation").alias("stage"), full, "lambda", "rmse",
+            F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+            F.coalesce("n_scored", F.lit(0)).cast("bigint").alias("n_scored"),
         )
         return comparison.unionByName(sweep_rows).unionByName(best).unionByName(val).coalesce(1)
 

@@ -12,11 +12,10 @@ the rest, so rerunning or resuming neither loses nor repeats a line.
 
 from __future__ import annotations
 
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.operators.store import _filesystem
+from ratecraft.operators.store import SharedFiles
 from ratecraft.sources.rating_lines import (
     KEY,
     delivery_date,
@@ -40,8 +39,7 @@ class AppendLog:
         self.columns = [c.strip().split(" ")[0] for c in schema.split(",")]
 
     def _exists(self) -> bool:
-        filesystem, base = _filesystem(self.path)
-        return filesystem.get_file_info(base).type == pafs.FileType.Directory
+        return SharedFiles(self.spark).exists(self.path)
 
     def _table(self) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, {PARTITION} STRING").parquet(self.path)

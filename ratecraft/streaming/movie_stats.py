@@ -15,37 +15,33 @@ from __future__ import annotations
 
 import uuid
 
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratecraft.functions.text import nan_to_null
 from ratecraft.operators.joins import null_safe_join
-from ratecraft.operators.store import _filesystem
+from ratecraft.operators.store import SharedFiles
 from ratecraft.sources.tables import RATINGS_SCHEMA
 
 STATE_SCHEMA = "movie_id BIGINT, n BIGINT, s DOUBLE, last_epoch BIGINT"
 
 
-def _versions(path: str) -> list[tuple[int, str]]:
-    filesystem, base = _filesystem(path)
-    listing = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-    out = []
-    for info in listing:
-        if info.type != pafs.FileType.Directory or not info.base_name.startswith("v-"):
-            continue
-        if filesystem.get_file_info(info.path + "/_SUCCESS").type == pafs.FileType.File:
-            out.append((int(info.base_name.split("-")[1]), f"{path.rstrip('/')}/{info.base_name}"))
-    return sorted(out)
+def _latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest committed version; older ones are only looked at while newer ones are unfinished."""
+    files = SharedFiles(spark)
+    for name in reversed(files.folders(path)):
+        if name.startswith("v-") and files.exists(f"{path.rstrip('/')}/{name}/_SUCCESS"):
+            return f"{path.rstrip('/')}/{name}"
+    return None
 
 
 def read_upsert_table(spark: SparkSession, path: str) -> DataFrame:
     """The latest committed version of the per-movie table (movie_id, n, s, last_epoch)."""
-    versions = _versions(path)
-    if not versions:
+    latest = _latest_version(spark, path)
+    if latest is None:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(versions[-1][1])
+    return spark.read.schema(STATE_SCHEMA).parquet(latest)
 
 
 def upsert_batch(spark: SparkSession, path: str, updates: DataFrame, batch_id: int) -> None:
@@ -76,7 +72,9 @@ def start_movie_stats_stream(
     )
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
+        updates.persist()  # read twice below, while the stream's state must be updated once
         upsert_batch(spark, table, updates, batch_id)
+        updates.unpersist()
 
     writer = stats.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
