@@ -89,10 +89,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, cut_one_in: int = 4)
     )
     again = rows.join(shared, "digest").where("doc_id > first_doc_id").select("doc_id", "start", "stop", "words", "first_doc_id")
     in_text = Window.partitionBy("doc_id").orderBy("start", "stop")
-    breaks = F.when(F.col("start") == F.lag("stop").over(in_text), 0).otherwise(1)
+    # Rows that repeat a document repeat its chunks, which then count once.
+    repeats = F.col("start") == F.lag("start").over(in_text)
+    follows = repeats | (F.col("start") == F.lag("stop").over(in_text))
     return (
-        again.distinct()
-        .withColumn("breaks", breaks)
+        again.withColumn("breaks", F.when(follows, 0).otherwise(1))
+        .withColumn("words", F.when(repeats, 0).otherwise(F.col("words")))
         .withColumn("run", F.sum("breaks").over(in_text))
         .groupBy("doc_id", "run")
         .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("words"), F.min("first_doc_id").alias("first_doc_id"))
