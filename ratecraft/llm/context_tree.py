@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -84,18 +83,25 @@ def _unpack(data: bytes) -> np.ndarray:
 
 def _count(block: pd.DataFrame, depth: int, parts: int) -> pd.DataFrame:
     """Distinct words and byte runs of a block, with their counts in its training texts."""
-    tokens = [_tokens(t) for t in block["text"]]
     words: Counter[bytes] = Counter()
     keys, counts = [], []
     for train, weight in ((True, 1), (False, 0)):
-        chosen = [t for t, flag in zip(tokens, block["train"]) if flag == train]
-        found = Counter(chain.from_iterable(chosen))
-        found[END] = len(chosen)
-        words.update({w: weight * n for w, n in found.items()})
-        for batch in _batches(b" ".join(t) for t in chosen):
+        chosen = block["text"][block["train"] == train]
+        found: Counter[bytes] = Counter()
+
+        def texts() -> Iterator[bytes]:
+            for text in chosen:
+                tokens = _tokens(text)
+                found.update(tokens)
+                yield b" ".join(tokens)
+
+        for batch in _batches(texts()):
             runs, n = np.unique(_runs(batch, depth)[0], return_counts=True)
             keys.append(runs)
             counts.append(weight * n)
+        found[END] = len(chosen)
+        for word, n in found.items():
+            words[word] += weight * n
     rows = []
     runs, n = _summed(keys, counts)
     hashes, m = _summed([_hashes(words)], [np.fromiter(words.values(), np.int64)])
@@ -224,22 +230,33 @@ def _score(block: pd.DataFrame, answers: pd.DataFrame, depth: int) -> pd.DataFra
         order = np.argsort(keys)
         return keys[order], np.concatenate([np.frombuffer(v) for v in mine["data"]])[order]
 
-    tokens = [[*_tokens(t), END] for t in block["text"]]
     hashes, counts = table(True)
-    distinct = list(set(chain.from_iterable(tokens)))
+    seen = {END}
+    for text in block["text"]:  # one text's words at a time, which keeps memory low
+        seen.update(_tokens(text))
+    distinct = list(seen)
     count = counts[np.searchsorted(hashes, _hashes(distinct))]
     # One look-up for both sums: the real part adds up log10(count + 0.1), the imaginary one known tokens.
     value = dict(zip(distinct, (np.log10(count + 0.1) + 1j * (count > 0)).tolist()))
-    sums = np.array([sum(map(value.__getitem__, t)) for t in tokens])
+    lengths, sums, scores = [], [], []
+
+    def texts() -> Iterator[bytes]:
+        for text in block["text"]:
+            tokens = _tokens(text)
+            lengths.append(len(tokens) + 1)
+            sums.append(sum(map(value.__getitem__, tokens), value[END]))
+            yield b" ".join(tokens)
 
     runs, chance = table(False)
-    scores = []
-    for batch in _batches(b" ".join(t[:-1]) for t in tokens):
+    for batch in _batches(texts()):
         codes, starts = _runs(batch, depth)
         for text in np.split(codes, starts[1:]):
             text.sort()  # the sum needs no order, and neighbours are found faster
             scores.append(chance[np.searchsorted(runs, text)].sum())
-    return pd.DataFrame({"doc_id": block["doc_id"].astype("Int64"), "n_tokens": [len(t) for t in tokens], "n_known": sums.imag.round().astype(int), "words_log10": sums.real, "score": scores})
+    total = np.array(sums)
+    return pd.DataFrame(
+        {"doc_id": block["doc_id"].astype("Int64"), "n_tokens": lengths, "n_known": total.imag.round().astype(int), "words_log10": total.real, "score": scores}
+    )
 
 
 def text_scores(docs: DataFrame, depth: int = 5) -> DataFrame:
