@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.llm.samples import labelled_sample, sigmoid
@@ -149,6 +149,17 @@ def fit_toxicity(
     return ToxicityModel(parts, weights[:-1].astype(float), float(weights[-1]))
 
 
+def toxicity(model: ToxicityModel) -> Column:
+    """The probability that the whole column ``text`` is toxic; a null text counts as empty."""
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(model.scores(texts.tolist()))
+
+    return score(F.coalesce("text", F.lit("")))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: DataFrame, per_class: int = 5000, max_chars: int = 20_000) -> DataFrame:
     """(doc_id, score): the probability that each text of ``docs`` (doc_id, text) is toxic.
 
@@ -157,16 +168,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: DataFrame, pe
     null text counts as empty. Without labelled rows of both kinds every score is 0.5.
     """
     model = fit_toxicity(labelled_sample(learn_from, labels, "toxic", per_class, max_chars))
+    return docs.select("doc_id", toxicity(model).alias("score"))
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(model.scores(texts.tolist()))
 
-    return docs.select("doc_id", score(F.coalesce("text", F.lit(""))).alias("score"))
+def without_toxic(
+    docs: DataFrame, labels: DataFrame, learn_from: DataFrame, threshold: float = 0.5, per_class: int = 5000, max_chars: int = 20_000
+) -> DataFrame:
+    """``docs`` without the rows whose score, as in ``score_toxicity``, reaches ``threshold``.
 
-
-def without_toxic(docs: DataFrame, labels: DataFrame, learn_from: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without the rows whose score reaches ``threshold``."""
-    rejected = score_toxicity(docs, labels, learn_from).where(F.col("score") >= threshold).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    Each row is judged by its own text, also where a doc_id repeats or is null. If the labels tell no
+    texts apart, all rows stay.
+    """
+    model = fit_toxicity(labelled_sample(learn_from, labels, "toxic", per_class, max_chars))
+    return docs.where(toxicity(model) < threshold) if model.parts else docs

@@ -66,6 +66,7 @@ def test_classifiers_take_odd_and_missing_rows(spark):
             assert len(rows) == docs.count() and all(0 <= r.score <= 1 for r in rows)
         assert score(docs.limit(0), labels, docs.limit(0)).count() == 0
     assert without_toxic(docs, labels.limit(0), docs, threshold=0.6).columns == docs.columns
+    assert without_toxic(docs, labels.limit(0), docs).count() == docs.count()
 
 
 def tree_probability(history: list[tuple[bytes, int]], depth: int) -> Fraction:
