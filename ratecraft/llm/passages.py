@@ -20,7 +20,7 @@ from ratecraft.llm.tables import written
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b]), 0) & 0xFFFF for b in range(256)], np.uint16)
 WINDOW = 16
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-CHUNK_SCHEMA = "digest bigint, doc_id bigint, start int, stop int, words int"
+CHUNK_SCHEMA = "digest bigint, doc_id bigint, start int, size int, words int"
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
@@ -47,7 +47,7 @@ def chunk_ends(data: np.ndarray, cut_one_in: int) -> np.ndarray:
 
 
 def chunks(docs: DataFrame, cut_one_in: int = 4) -> DataFrame:
-    """(digest, doc_id, start, stop, words) of every chunk of the whole texts, in bytes of UTF-8."""
+    """(digest, doc_id, start, size, words) of every chunk of the whole texts, in bytes of UTF-8."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -62,10 +62,10 @@ def chunks(docs: DataFrame, cut_one_in: int = 4) -> DataFrame:
                 begins = solid & np.append(True, ~solid[:-1])
                 words = np.add.reduceat(begins, starts, dtype=np.int32)
                 digests += [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
-                found.append((np.full(len(stops), doc_id), starts, stops, words))
+                found.append((np.full(len(stops), doc_id), starts, stops - starts, words))
             if found:
-                ids, starts, stops, words = (np.concatenate(x) for x in zip(*found))
-                yield pd.DataFrame({"digest": np.array(digests, np.uint64).view(np.int64), "doc_id": ids, "start": starts, "stop": stops, "words": words})
+                ids, starts, sizes, words = (np.concatenate(x) for x in zip(*found))
+                yield pd.DataFrame({"digest": np.array(digests, np.uint64).view(np.int64), "doc_id": ids, "start": starts, "size": sizes, "words": words})
 
     return docs.where("doc_id is not null and length(text) > 0").select("doc_id", "text").mapInPandas(cut, CHUNK_SCHEMA)
 
@@ -87,17 +87,18 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, cut_one_in: int = 4)
         .where("last > first_doc_id")
         .select("digest", "first_doc_id")
     )
-    again = rows.join(shared, "digest").where("doc_id > first_doc_id").select("doc_id", "start", "stop", "words", "first_doc_id")
-    in_text = Window.partitionBy("doc_id").orderBy("start", "stop")
+    again = rows.join(shared, "digest").where("doc_id > first_doc_id").select("doc_id", "start", "size", "words", "first_doc_id")
+    stop = F.col("start") + F.col("size")
+    in_text = Window.partitionBy("doc_id").orderBy("start", "size")
     # Rows that repeat a document repeat its chunks, which then count once.
     repeats = F.col("start") == F.lag("start").over(in_text)
-    follows = repeats | (F.col("start") == F.lag("stop").over(in_text))
+    follows = repeats | (F.col("start") == F.lag(stop).over(in_text))
     return (
         again.withColumn("breaks", F.when(follows, 0).otherwise(1))
         .withColumn("words", F.when(repeats, 0).otherwise(F.col("words")))
         .withColumn("run", F.sum("breaks").over(in_text))
         .groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("words"), F.min("first_doc_id").alias("first_doc_id"))
+        .agg(F.min("start").alias("start"), F.max(stop).alias("stop"), F.sum("words").alias("words"), F.min("first_doc_id").alias("first_doc_id"))
         .where(F.col("words") >= min_words)
         .select("doc_id", "start", "stop", "words", "first_doc_id")
     )
