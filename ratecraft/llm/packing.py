@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ratecraft.llm.tables import written
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, task int, place bigint, ids binary"
+PIECES_AT_ONCE = 4000  # handed to Spark together, which bounds memory
 #: str.split() also splits here, the tokenizer does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -70,10 +71,13 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int =
     if capacity < 1 or capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
 
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")]).astype({"doc_id": "Int64"})
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, task, places = WordTokenizer(tokenizer_file), TaskContext.get().partitionId(), {}
+        rows = []
         for batch in batches:
-            rows = []
             for doc_id, ids in zip(batch["doc_id"], words.encode(batch["text"].tolist())):
                 ids, start = np.append(ids, np.uint32(end_id)), 0
                 for length in piece_lengths(len(ids), capacity):
@@ -81,8 +85,11 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int =
                     place = places[length] = places.get(length, -1) + 1
                     rows.append((doc_id, start, length, len(ids), task, place, piece.astype("<u4").tobytes()))
                     start += length
-            out = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
-            yield out.astype({"doc_id": "Int64"})
+                    if len(rows) == PIECES_AT_ONCE:
+                        yield frame(rows)
+                        rows = []
+        if rows:
+            yield frame(rows)
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     pieces = written(texts.mapInPandas(cut, PIECES), "pieces")

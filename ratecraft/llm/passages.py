@@ -20,6 +20,7 @@ from ratecraft.llm.tables import written
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b]), 0) & 0xFFFF for b in range(256)], np.uint16)
 WINDOW = 16
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+CHUNKS_AT_ONCE = 50_000  # handed to Spark together, which bounds memory
 CHUNK_SCHEMA = "digest bigint, doc_id bigint, start int, size int, words int"
 
 
@@ -49,10 +50,13 @@ def chunk_ends(data: np.ndarray, cut_one_in: int) -> np.ndarray:
 def chunks(docs: DataFrame, cut_one_in: int = 4) -> DataFrame:
     """(digest, doc_id, start, size, words) of every chunk of the whole texts, in bytes of UTF-8."""
 
+    def frame(found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("digest", "doc_id", "start", "size", "words"), map(np.concatenate, zip(*found)))))
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: list[tuple[np.ndarray, ...]] = []
+        waiting = 0
         for batch in batches:
-            found: list[tuple[np.ndarray, ...]] = []
-            digests: list[int] = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 raw = text.encode()
                 data = np.frombuffer(raw, np.uint8)
@@ -61,11 +65,14 @@ def chunks(docs: DataFrame, cut_one_in: int = 4) -> DataFrame:
                 solid = ~SPACE[data]
                 begins = solid & np.append(True, ~solid[:-1])
                 words = np.add.reduceat(begins, starts, dtype=np.int32)
-                digests += [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
-                found.append((np.full(len(stops), doc_id), starts, stops - starts, words))
-            if found:
-                ids, starts, sizes, words = (np.concatenate(x) for x in zip(*found))
-                yield pd.DataFrame({"digest": np.array(digests, np.uint64).view(np.int64), "doc_id": ids, "start": starts, "size": sizes, "words": words})
+                digests = (xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), stops.tolist()))
+                found.append((np.fromiter(digests, np.uint64).view(np.int64), np.full(len(stops), doc_id), starts, stops - starts, words))
+                waiting += len(stops)
+                if waiting > CHUNKS_AT_ONCE:
+                    yield frame(found)
+                    found, waiting = [], 0
+        if found:
+            yield frame(found)
 
     return docs.where("doc_id is not null and length(text) > 0").select("doc_id", "text").mapInPandas(cut, CHUNK_SCHEMA)
 
