@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import codecs
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 from os.path import commonprefix
 
@@ -110,6 +111,12 @@ class Transducer:
         return list(chain.from_iterable(map(known.__getitem__, pieces)))
 
 
+@lru_cache(maxsize=1)
+def kept_transducer(rank_file: str) -> Transducer:
+    """One transducer for all tasks that a Python worker runs, so that they share its states."""
+    return Transducer(read_ranks(rank_file))
+
+
 def decode(ids: Iterable[int], tokens: dict[int, bytes], block: int = 4096) -> Iterator[str]:
     """Text of a stream of tokens, block by block.
 
@@ -130,7 +137,7 @@ def encoded(docs: DataFrame, rank_file: str, split_pattern: str = SPLIT_PATTERN)
     """(doc_id, ids): the tokens of each row's whole text, without special tokens; a null text has none."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transducer, split = Transducer(read_ranks(rank_file)), regex.compile(split_pattern)
+        transducer, split = kept_transducer(rank_file), regex.compile(split_pattern)
         for batch in batches:
             ids = [np.array(transducer.encode(split.findall(text)), np.int32) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": ids})
