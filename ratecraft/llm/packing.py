@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -26,31 +27,54 @@ PIECES_AT_ONCE = 4000  # handed to Spark together, which bounds memory
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
+#: Stands between words that are encoded together; its token comes from no word without it.
+MARK = "0"
+
+
 class WordTokenizer:
     """A ``tokenizers`` file whose pre-tokenizer never joins words across white space.
 
-    Each different word is encoded once and remembered, up to ``remember`` words.
+    Each different word is encoded once and its ids are remembered, for about ``remember`` words.
     """
 
-    def __init__(self, path: str, remember: int = 400_000):
+    def __init__(self, path: str, remember: int = 800_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known, self.remember = Tokenizer.from_file(path), {}, remember
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode words as one text with marks between them, which costs half of encoding each."""
+        together = [w for w in words if MARK not in w]
+        ids, mark = self._ids(f" {MARK} ".join(together)), self._ids(MARK)
+        ends = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
+        if len(ends) == len(together) - 1:
+            raw, size = ids.tobytes(), ids.itemsize
+            starts, stops = [0, *(size * (ends + 1)).tolist()], [*(size * ends).tolist(), len(raw)]
+            self.known.update((w, raw[a:b]) for w, a, b in zip(together, starts, stops))
+        for word in words.difference(self.known):
+            self.known[word] = self._ids(word).tobytes()
+
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, as the tokenizer gives them for the whole text without special tokens."""
         for i in range(0, len(texts), 256):
             split = [None if SEPARATORS.search(t) else t.split() for t in texts[i : i + 256]]
             if len(self.known) > self.remember:
                 self.known.clear()
-            new = list(set(chain.from_iterable(w for w in split if w)).difference(self.known))
-            self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+            self._learn(set(chain.from_iterable(w for w in split if w)).difference(self.known))
             for text, words in zip(texts[i : i + 256], split):
                 if words is None:
-                    ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+                    yield self._ids(text)
                 else:
-                    ids = list(chain.from_iterable(map(self.known.__getitem__, words)))
-                yield np.array(ids, np.uint32)
+                    yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
+
+
+@lru_cache(maxsize=1)
+def kept_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, so that they share its words."""
+    return WordTokenizer(path)
 
 
 def piece_lengths(n_tokens: int, capacity: int) -> list[int]:
@@ -75,7 +99,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int =
         return pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")]).astype({"doc_id": "Int64"})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, task, places = WordTokenizer(tokenizer_file), TaskContext.get().partitionId(), {}
+        words, task, places = kept_tokenizer(tokenizer_file), TaskContext.get().partitionId(), {}
         rows = []
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"], words.encode(batch["text"].tolist())):

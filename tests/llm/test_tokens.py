@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import defaultdict
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -81,13 +82,13 @@ def test_pieces_cover_documents_and_fill_sequences(spark, capacity):
     expected = WordTokenizer(WORDS).encode([t or "" for t in texts])
     for i, ids in enumerate(expected, 1):
         own = sorted(by_doc[i], key=lambda p: p.start)
-        assert [p.start for p in own] == [sum(q.length for q in own[:k]) for k in range(len(own))]
+        assert [p.start for p in own] == list(accumulate((p.length for p in own[:-1]), initial=0))
         assert np.frombuffer(b"".join(p.ids for p in own), "<u4").tolist() == [*ids.tolist(), 2]
         assert {p.doc_tokens for p in own} == {len(ids) + 1}
     lengths = []
     for places in by_sequence.values():
         places.sort()
-        assert [a for a, _ in places] == [sum(n for _, n in places[:k]) for k in range(len(places))]
+        assert [a for a, _ in places] == list(accumulate((n for _, n in places[:-1]), initial=0))
         lengths.append(sum(n for _, n in places))
     assert all(n & (n - 1) == 0 and n <= capacity for n in lengths)
     assert sum(n < capacity for n in lengths) <= capacity.bit_length()
