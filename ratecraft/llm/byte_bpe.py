@@ -12,7 +12,6 @@ import base64
 import codecs
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
@@ -24,6 +23,8 @@ from pyspark.sql import functions as F
 #: How texts are split before encoding with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+TEXTS_AT_ONCE = 500  # whose tokens are handed to Spark together, which bounds memory
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ranks of a ``.tiktoken`` file."""
@@ -38,8 +39,8 @@ class Transducer:
         self.ranks, self.limit = ranks, limit
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.open = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.neighbours: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.neighbours: dict[int, bool] = {}
+        self.pieces: dict[str, bytes] = {}  # 32-bit ids, which take far less memory than numbers in Python
         self._forget()
 
     def _forget(self) -> None:
@@ -64,7 +65,7 @@ class Transducer:
         """
         if before < 0:
             return True
-        pair = before, token
+        pair = before << 32 | token
         if pair not in self.neighbours:
             if len(self.neighbours) > 5 * self.limit:
                 self.neighbours.clear()
@@ -99,16 +100,16 @@ class Transducer:
             yield from certain
         yield from self.states[state][-1][2]
 
-    def encode(self, pieces: list[str]) -> list[int]:
+    def encode(self, pieces: list[str]) -> np.ndarray:
         """The tokens of all pieces in a row; a piece that is a token itself stays whole."""
         known = self.pieces
-        if len(known) > 3 * self.limit:
+        if len(known) > 2 * self.limit:
             known.clear()
         for piece in set(pieces).difference(known):
             data = piece.encode()
             whole = self.ranks.get(data)
-            known[piece] = tuple(self.emit(data)) if whole is None else (whole,)
-        return list(chain.from_iterable(map(known.__getitem__, pieces)))
+            known[piece] = np.array([*self.emit(data)] if whole is None else [whole], np.int32).tobytes()
+        return np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -139,8 +140,10 @@ def encoded(docs: DataFrame, rank_file: str, split_pattern: str = SPLIT_PATTERN)
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transducer, split = kept_transducer(rank_file), regex.compile(split_pattern)
         for batch in batches:
-            ids = [np.array(transducer.encode(split.findall(text)), np.int32) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": ids})
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[i : i + TEXTS_AT_ONCE]
+                ids = [transducer.encode(split.findall(text)) for text in part["text"]]
+                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "ids": ids})
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(encode, "doc_id bigint, ids array<int>")
 

@@ -36,7 +36,7 @@ def transducer():
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(max_size=60) | st.text("aeinorst 'l.\n1é漢🙂", max_size=80))
 def test_transducer_encodes_like_the_library(reference, transducer, text):
-    ids = transducer.encode(regex.findall(SPLIT_PATTERN, text))
+    ids = transducer.encode(regex.findall(SPLIT_PATTERN, text)).tolist()
     assert ids == reference.encode_ordinary(text)
     assert "".join(decode(ids, transducer.tokens, block=3)) == text
 
