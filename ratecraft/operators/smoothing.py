@@ -7,9 +7,10 @@ u = (x - x0) / d is fitted; its value at u = 0 is the trend.
 
 The weights depend only on x, so points are first collapsed by x into
 moment sums (count, sum y, sum y^2). With ``bins`` set, x is instead
-collapsed into that many equal-width bins placed at their mean x, which
-bounds the work for series with one point per user; the error is a small
-fraction of the spread of y. The collapsed table has a bounded number of
+collapsed into at most twice that many bins placed at their mean x, each
+narrow and with a small share of the points, which bounds the work for
+series with one point per user; the error is a small fraction of the
+spread of y, also where x has large gaps. The collapsed table has a bounded number of
 rows, and only it is paired with the grid points.
 """
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,8 +52,10 @@ def loess_trend(
     step = (hi - lo) / (size - 1) if size > 1 else 0.0
 
     if bins:
-        width = (hi - lo) / bins if hi > lo else 1.0
-        key = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1))
+        # Bins of equal width, cut again where many points share one: gaps in x then cost no detail.
+        cuts = pts.agg(F.percentile_approx("x", [i / bins for i in range(1, bins)], 4 * bins)).first()[0]
+        pts = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="x", outputCol="bin").transform(pts)
+        key = F.struct("bin", F.floor((F.col("x") - F.lit(lo)) / F.lit((hi - lo) / bins if hi > lo else 1.0)))
     else:
         key = F.col("x")
     groups = pts.groupBy(key.alias("_g")).agg(

@@ -122,6 +122,16 @@ def test_loess_matches_direct_fit(spark):
         assert f == pytest.approx(e, abs=1e-9)
 
 
+@pytest.mark.parametrize("far", [10**6, 10**9])
+def test_loess_binned_keeps_detail_beside_a_gap(spark, far):
+    """Dense x with one far value: all grid points get a fit, and the dense end keeps its trend."""
+    df = spark.range(1, 5001).selectExpr("double(id) x", "sin(id / 900) y").union(spark.sql(f"select double({far}), 0d"))
+    binned = {r.x: r.fit for r in loess_trend(df, "x", "y", bins=1024).collect()}
+    exact = {r.x: r.fit for r in loess_trend(df, "x", "y").collect()}
+    assert len(binned) == 80 and None not in binned.values()
+    assert binned[1.0] == pytest.approx(exact[1.0], abs=0.01)
+
+
 def test_loess_binned_is_close(spark):
     rng = np.random.default_rng(9)
     x = rng.uniform(0, 1000, 3000)
