@@ -1,7 +1,8 @@
 """Repeated passages, found by content-defined chunking with a gear rolling hash.
 
 The hash of the last bytes decides where a text is cut, so an insertion moves the cuts near it and
-no others, and a passage gets the same chunks wherever it stands. Chunks are compared by digest.
+no others, and a passage gets the same chunks wherever it stands. Single chunks are short and common,
+so stretches of neighbouring chunks that reach the minimum length are compared, by digest.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from ratecraft.llm.tables import written
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b]), 0) & 0xFFFF for b in range(256)], np.uint16)
 WINDOW = 16
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-CHUNKS_AT_ONCE = 50_000  # handed to Spark together, which bounds memory
-CHUNK_SCHEMA = "digest bigint, doc_id bigint, start int, size int, words int"
+STRETCHES_AT_ONCE = 50_000  # handed to Spark together, which bounds memory
+STRETCH_SCHEMA = "digest bigint, row bigint, doc_id bigint, start int, size int, word int, words int"
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
@@ -47,68 +48,109 @@ def chunk_ends(data: np.ndarray, cut_one_in: int) -> np.ndarray:
     return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
 
 
-def chunks(docs: DataFrame, cut_one_in: int = 4) -> DataFrame:
-    """(digest, doc_id, start, size, words) of every chunk of the whole texts, in bytes of UTF-8."""
+def shortest_stretches(before: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First chunk and end of the stretches of chunks that are compared.
+
+    ``before`` counts the words before each chunk and, last, all words. From each chunk the shortest
+    stretch of ``min_words`` words is taken, and the shortest one up to each end that none of those
+    has. So any longer run of chunks is covered from its first chunk to its last.
+    """
+    n = len(before) - 1
+    ends = np.searchsorted(before, before[:-1] + min_words)
+    firsts = np.searchsorted(before, before[1:] - min_words, "right") - 1
+    stops = np.arange(1, n + 1)
+    forward = np.flatnonzero(ends <= n)
+    more = (firsts >= 0) & (ends[firsts] != stops)
+    return np.append(forward, firsts[more]), np.append(ends[forward], stops[more])
+
+
+def stretches(rows: DataFrame, min_words: int, cut_one_in: int) -> DataFrame:
+    """The stretches of every whole text of ``rows`` (row, doc_id, text), in bytes of UTF-8.
+
+    ``word`` is the number of words before the stretch and ``words`` the number in it.
+    """
+    names = [c.split()[0] for c in STRETCH_SCHEMA.split(", ")]
 
     def frame(found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
-        return pd.DataFrame(dict(zip(("digest", "doc_id", "start", "size", "words"), map(np.concatenate, zip(*found)))))
+        return pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)))))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: list[tuple[np.ndarray, ...]] = []
         waiting = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
                 raw = text.encode()
                 data = np.frombuffer(raw, np.uint8)
-                stops = chunk_ends(data, cut_one_in)
-                starts = np.append(0, stops[:-1])
+                edges = np.append(0, chunk_ends(data, cut_one_in))
                 solid = ~SPACE[data]
                 begins = solid & np.append(True, ~solid[:-1])
-                words = np.add.reduceat(begins, starts, dtype=np.int32)
-                digests = (xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), stops.tolist()))
-                found.append((np.fromiter(digests, np.uint64).view(np.int64), np.full(len(stops), doc_id), starts, stops - starts, words))
-                waiting += len(stops)
-                if waiting > CHUNKS_AT_ONCE:
+                before = np.append(0, np.cumsum(np.add.reduceat(begins, edges[:-1], dtype=np.int64)))
+                first, end = shortest_stretches(before, min_words)
+                if not len(first):
+                    continue
+                # The bytes that decided the first cut belong to the stretch: who holds them all has the same cuts.
+                leads, stops = np.maximum(edges[first] - WINDOW, 0), edges[end]
+                digests = (xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(leads.tolist(), stops.tolist()))
+                word = np.searchsorted(np.flatnonzero(begins), leads)
+                starts = np.minimum(np.append(np.flatnonzero(begins), len(data))[word], edges[first])
+                same = np.ones(len(first), np.int64)
+                found.append((
+                    np.fromiter(digests, np.uint64).view(np.int64), same * row, same * doc_id,
+                    starts, stops - starts, word, before[end] - word,
+                ))
+                waiting += len(first)
+                if waiting > STRETCHES_AT_ONCE:
                     yield frame(found)
                     found, waiting = [], 0
         if found:
             yield frame(found)
 
-    return docs.where("doc_id is not null and length(text) > 0").select("doc_id", "text").mapInPandas(cut, CHUNK_SCHEMA)
+    return rows.where("doc_id is not null and length(text) > 0").select("row", "doc_id", "text").mapInPandas(cut, STRETCH_SCHEMA)
+
+
+def _passages(rows: DataFrame, min_words: int, cut_one_in: int) -> DataFrame:
+    """Passages of ``rows`` (row, doc_id, text) that an earlier row holds, in the order of doc_id and row."""
+    if min_words < 1:
+        raise ValueError("min_words must be at least 1")
+    # Texts are cut twice, which takes less disk than to keep all stretches.
+    found = stretches(rows, min_words, cut_one_in)
+    shared = found.groupBy("digest").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high").select("digest")
+    held = written(found.join(shared, "digest"), "held")
+    place = F.struct("doc_id", "row")
+    again = held.join(held.groupBy("digest").agg(F.min(place).alias("first")), "digest").where(place > F.col("first"))
+    again = again.withColumn("first_doc_id", F.col("first.doc_id")).withColumn("stop", F.col("start") + F.col("size"))
+    in_text = Window.partitionBy("row", "first_doc_id").orderBy("start", "stop")
+    so_far = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    found = (
+        again.withColumn("breaks", F.when(F.col("start") <= so_far, 0).otherwise(1))
+        .withColumn("run", F.sum("breaks").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("row", "doc_id", "first_doc_id", "run")
+        .agg(
+            F.min("start").alias("start"), F.max("stop").alias("stop"),
+            (F.max(F.col("word") + F.col("words")) - F.min("word")).cast("bigint").alias("words"),
+        )
+    )
+    # A part of a passage may have one more holder by chance, with the same word before it.
+    longest_first = Window.partitionBy("row").orderBy("start", F.desc("stop"), "first_doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    around = found.withColumn("around", F.max(F.struct("stop", "first_doc_id")).over(longest_first))
+    inside = (F.col("around.stop") >= F.col("stop")) & (F.col("around.first_doc_id") < F.col("first_doc_id"))
+    return around.where(~F.coalesce(inside, F.lit(False))).drop("around", "run")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 20, cut_one_in: int = 4) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that a row with a smaller doc_id also holds.
 
-    Neighbouring repeated chunks form one passage; it counts from ``min_words`` words. The words
+    A passage counts where one other text holds at least ``min_words`` words of it in a row. The words
     before its first cut and after its last one are not seen as repeated, about ``2 * cut_one_in``
     together, so ``min_words`` must lie well below the length that shall be found. Returns one row for
     each passage: doc_id, start, stop (bytes of the UTF-8 text), words and first_doc_id, the smallest
-    id of a row that holds a chunk of it. A passage that repeats within one text only is left alone,
-    and so are null and empty texts and rows without an id.
+    id of a row that holds it. Where the first holder changes, a new passage starts; the two overlap
+    if both holders have the words between. What lies within a passage of a smaller first_doc_id is not
+    returned again. A passage that repeats within one text only is left
+    alone, and so are null and empty texts and rows without an id.
     """
-    rows = written(chunks(docs, cut_one_in), "chunks")
-    shared = (
-        rows.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-        .where("last > first_doc_id")
-        .select("digest", "first_doc_id")
-    )
-    again = rows.join(shared, "digest").where("doc_id > first_doc_id").select("doc_id", "start", "size", "words", "first_doc_id")
-    stop = F.col("start") + F.col("size")
-    in_text = Window.partitionBy("doc_id").orderBy("start", "size")
-    # Rows that repeat a document repeat its chunks, which then count once.
-    repeats = F.col("start") == F.lag("start").over(in_text)
-    follows = repeats | (F.col("start") == F.lag(stop).over(in_text))
-    return (
-        again.withColumn("breaks", F.when(follows, 0).otherwise(1))
-        .withColumn("words", F.when(repeats, 0).otherwise(F.col("words")))
-        .withColumn("run", F.sum("breaks").over(in_text))
-        .groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.max(stop).alias("stop"), F.sum("words").alias("words"), F.min("first_doc_id").alias("first_doc_id"))
-        .where(F.col("words") >= min_words)
-        .select("doc_id", "start", "stop", "words", "first_doc_id")
-    )
+    found = _passages(docs.select(F.col("doc_id").alias("row"), "doc_id", "text"), min_words, cut_one_in)
+    return found.select("doc_id", "start", "stop", "words", "first_doc_id")
 
 
 def without_repeated_passages(docs: DataFrame, min_words: int = 20, cut_one_in: int = 4) -> DataFrame:
@@ -116,8 +158,11 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 20, cut_one_in:
 
     All rows and columns stay; a text may become empty.
     """
+    earlier = Window.partitionBy("doc_id").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
     spans = (
         repeated_passages(docs, min_words, cut_one_in)
+        .withColumn("start", F.greatest("start", F.max("stop").over(earlier)))  # passages may overlap
+        .where("start < stop")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_cuts"))
     )

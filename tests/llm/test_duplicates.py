@@ -131,3 +131,18 @@ def test_planted_passages_are_found_and_cut_once(spark):
     assert cut[61] is None and cut[69] == odd_texts()[8] and cut[70] == ""
     assert len(cut) == 60 + len(odd_texts())
     assert without_repeated_passages(frame.limit(0)).count() == 0
+
+
+def test_first_holder_has_the_passage_and_not_only_its_phrases(spark):
+    rng = random.Random(8)
+    passages = [words(rng, 60) for _ in range(2)]
+    both = passages[0] + passages[1]
+    phrases = [both[i : i + 6] for i in range(0, 120, 3)]
+    scattered = [w for p in phrases for w in [*p, *words(rng, 9)]]  # all short phrases, no long part
+    texts = [scattered, [*words(rng, 50), *passages[1]], [*words(rng, 50), *passages[0]], [*words(rng, 40), *both, *words(rng, 40)]]
+    found = sorted(tuple(r) for r in repeated_passages(documents(spark, [" ".join(t) for t in texts])).collect())
+    assert [(r[0], r[4]) for r in found] == [(4, 3), (4, 2)]
+    text = " ".join(texts[3]).encode()
+    for _, start, stop, n, first in found:
+        part = text[start:stop].decode()
+        assert part.strip() in " ".join(texts[first - 1]) and len(part.split()) == n >= 40
