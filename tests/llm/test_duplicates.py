@@ -146,3 +146,12 @@ def test_first_holder_has_the_passage_and_not_only_its_phrases(spark):
     for _, start, stop, n, first in found:
         part = text[start:stop].decode()
         assert part.strip() in " ".join(texts[first - 1]) and len(part.split()) == n >= 40
+
+
+def test_phrases_from_several_texts_are_not_cut(spark):
+    rng = random.Random(9)
+    sentence = words(rng, 200)
+    sources = [" ".join([*words(rng, 20), *sentence[i : i + 15], *words(rng, 20)]) for i in range(0, 190, 5)]
+    frame = documents(spark, [*sources, " ".join(sentence)])
+    assert repeated_passages(frame).count() == 0
+    assert {r.text for r in without_repeated_passages(frame).collect()} == {*sources, " ".join(sentence)}
