@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.llm.tables import written
+from ratecraft.llm.tables import numbered, written
 
 #: The same result from grouping by whole texts.
 EXACT_COPIES_SQL = """
@@ -70,6 +70,15 @@ def exact_copies(docs: DataFrame, first_bytes: int = 256, growth: int = 16) -> D
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``exact_copies`` keeps, with all their columns."""
-    dropped = exact_copies(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of all with an equal text, one with the largest doc_id.
+
+    Rows are told apart by number, so a row that was delivered twice stays once, and other texts with
+    the same doc_id stay.
+    """
+    rows = numbered(docs)
+    copies = exact_copies(rows.select(F.col("_row").alias("doc_id"), "text")).where("group_size > 1")
+    copies = copies.select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("_group")).join(rows.select("_row", "doc_id"), "_row")
+    copies = written(copies, "copies")
+    kept = copies.groupBy("_group").agg(F.max(F.struct("doc_id", "_row")).alias("kept")).select("kept._row")
+    dropped = copies.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)

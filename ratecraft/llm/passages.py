@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratecraft.llm.tables import written
+from ratecraft.llm.tables import numbered, written
 
 #: One pseudo-random 16-bit number for each byte value.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b]), 0) & 0xFFFF for b in range(256)], np.uint16)
@@ -156,14 +156,16 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, cut_one_in: int = 4)
 def without_repeated_passages(docs: DataFrame, min_words: int = 20, cut_one_in: int = 4) -> DataFrame:
     """``docs`` with the text of every repeated passage cut out, except where it first occurs.
 
-    All rows and columns stay; a text may become empty.
+    All rows and columns stay; a text may become empty. Rows are told apart by number: of those with
+    the same doc_id, the one with the smallest number comes first, and each gets its own cuts.
     """
-    earlier = Window.partitionBy("doc_id").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    rows = numbered(docs)
+    earlier = Window.partitionBy("row").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
     spans = (
-        repeated_passages(docs, min_words, cut_one_in)
+        _passages(rows.select(F.col("_row").alias("row"), "doc_id", "text"), min_words, cut_one_in)
         .withColumn("start", F.greatest("start", F.max("stop").over(earlier)))  # passages may overlap
         .where("start < stop")
-        .groupBy("doc_id")
+        .groupBy(F.col("row").alias("_row"))
         .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_cuts"))
     )
     kept = F.expr(
@@ -171,5 +173,5 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 20, cut_one_in:
         "if(i = 0, 0, _cuts[i - 1].stop) + 1, "
         "if(i = size(_cuts), length(cast(text as binary)), _cuts[i].start) - if(i = 0, 0, _cuts[i - 1].stop)), 'UTF-8')), '')"
     )
-    joined = docs.join(spans, "doc_id", "left")
+    joined = rows.join(spans, "_row", "left")
     return joined.withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)

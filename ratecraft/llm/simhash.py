@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.llm.tables import connected_components, written
+from ratecraft.llm.tables import connected_components, numbered, written
 
 BITS = 64
 
@@ -113,7 +113,15 @@ def near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4)
 
 
 def without_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """``docs`` with one row of each group of near copies, the one with the smallest doc_id."""
-    found = near_copies(docs, shingle_words, max_distance)
-    dropped = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near copies, one with the smallest doc_id.
+
+    Rows are told apart by number, so other texts with the doc_id of a dropped row stay. A row without
+    an id stays only if no row of its group has one.
+    """
+    rows = numbered(docs)
+    found = near_copies(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_distance)
+    found = found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group")).join(rows.select("_row", "doc_id"), "_row")
+    found = written(found, "groups")
+    place = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_row")
+    kept = found.groupBy("_group").agg(F.min(place).alias("kept")).select("kept._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

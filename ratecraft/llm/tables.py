@@ -21,6 +21,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number ``_row`` for each row, which tells rows apart whose doc_id repeats.
+
+    The numbers are written before use, as they could change when a lost task runs again.
+    """
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component): for every node on a link (a, b), the smallest node it can reach.
 

@@ -155,3 +155,20 @@ def test_phrases_from_several_texts_are_not_cut(spark):
     frame = documents(spark, [*sources, " ".join(sentence)])
     assert repeated_passages(frame).count() == 0
     assert {r.text for r in without_repeated_passages(frame).collect()} == {*sources, " ".join(sentence)}
+
+
+def test_filters_tell_rows_with_the_same_id_apart(spark):
+    rng = random.Random(10)
+    x, y, z = (" ".join(words(rng, 100)) for _ in range(3))
+    near = x + " " + x.split()[0]
+    schema = "doc_id bigint, text string"
+    rows = [(1, x), (1, y), (2, x), (3, z), (3, z), (None, y)]
+    assert sorted(map(tuple, without_exact_copies(spark.createDataFrame(rows, schema)).collect())) == sorted([(1, y), (2, x), (3, z)])
+
+    rows = [(1, x), (2, near), (2, y), (3, z), (3, z), (None, z)]
+    assert sorted(map(tuple, without_near_copies(spark.createDataFrame(rows, schema)).collect())) == sorted([(1, x), (2, y), (3, z)])
+
+    rows = [(1, x), (2, y + " " + x), (2, z), (3, z), (3, z)]
+    got = [r.text for r in without_repeated_passages(spark.createDataFrame(rows, schema)).where("doc_id > 1").collect()]
+    middle = [" ".join(t.split()[40:60]) for t in (x, y, z)]
+    assert [sum(m in t for t in got) for m in middle] == [0, 1, 1]
