@@ -21,6 +21,11 @@ from ratecraft.llm.tables import numbered, written
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b]), 0) & 0xFFFF for b in range(256)], np.uint16)
 WINDOW = 16
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+#: First two bytes of the UTF-8 characters of scripts written without spaces: Thai and Lao, Burmese,
+#: Khmer, and Chinese and Japanese with their rare characters.
+UNSPACED = np.zeros(1 << 16, bool)
+for low, high in ((0xE0B8, 0xE0BB), (0xE180, 0xE181), (0xE19E, 0xE19F), (0xE380, 0xE3BF), (0xE480, 0xE9BF), (0xEFA4, 0xEFAB), (0xF0A0, 0xF0BF)):
+    UNSPACED[low : high + 1] = True
 STRETCHES_AT_ONCE = 50_000  # handed to Spark together, which bounds memory
 STRETCH_SCHEMA = "digest bigint, row bigint, doc_id bigint, start int, size int, word int, words int"
 
@@ -36,14 +41,20 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
     return h
 
 
+def unspaced(data: np.ndarray) -> np.ndarray:
+    """For each byte, whether a character of a script written without spaces starts there."""
+    pairs = data.astype(np.uint16) << np.uint16(8)
+    pairs[:-1] |= data[1:]
+    return UNSPACED[pairs]
+
+
 def chunk_ends(data: np.ndarray, cut_one_in: int) -> np.ndarray:
     """Ends of the chunks of a UTF-8 text.
 
-    A cut follows a space, or stands before a character of a script written without spaces (from
-    U+3000), if the top of the hash there is zero.
+    A cut follows a space, or stands before a character of a script written without spaces, if the
+    top of the hash there is zero.
     """
-    ahead = np.append(data[1:], 0)
-    may = SPACE[data] | (ahead >= 0xE3)
+    may = SPACE[data] | np.append(unspaced(data)[1:], False)
     ends = np.flatnonzero(may & (gear_hash(data) < 0x10000 // cut_one_in)) + 1
     return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
 
@@ -83,7 +94,7 @@ def stretches(rows: DataFrame, min_words: int, cut_one_in: int) -> DataFrame:
                 data = np.frombuffer(raw, np.uint8)
                 edges = np.append(0, chunk_ends(data, cut_one_in))
                 solid = ~SPACE[data]
-                begins = solid & np.append(True, ~solid[:-1])
+                begins = (solid & np.append(True, ~solid[:-1])) | unspaced(data)
                 before = np.append(0, np.cumsum(np.add.reduceat(begins, edges[:-1], dtype=np.int64)))
                 first, end = shortest_stretches(before, min_words)
                 if not len(first):
@@ -140,7 +151,8 @@ def _passages(rows: DataFrame, min_words: int, cut_one_in: int) -> DataFrame:
 def repeated_passages(docs: DataFrame, min_words: int = 20, cut_one_in: int = 4) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that a row with a smaller doc_id also holds.
 
-    A passage counts where one other text holds at least ``min_words`` words of it in a row. The words
+    A passage counts where one other text holds at least ``min_words`` words of it in a row; in scripts
+    written without spaces, such as Chinese, Japanese and Thai, each character counts as a word. The words
     before its first cut and after its last one are not seen as repeated, about ``2 * cut_one_in``
     together, so ``min_words`` must lie well below the length that shall be found. Returns one row for
     each passage: doc_id, start, stop (bytes of the UTF-8 text), words and first_doc_id, the smallest

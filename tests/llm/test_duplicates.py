@@ -172,3 +172,14 @@ def test_filters_tell_rows_with_the_same_id_apart(spark):
     got = [r.text for r in without_repeated_passages(spark.createDataFrame(rows, schema)).where("doc_id > 1").collect()]
     middle = [" ".join(t.split()[40:60]) for t in (x, y, z)]
     assert [sum(m in t for t in got) for m in middle] == [0, 1, 1]
+
+
+@pytest.mark.parametrize("first, last", [(0x4E00, 0x9FFF), (0x3041, 0x3096), (0x0E01, 0x0E2E)])
+def test_passages_of_scripts_without_spaces_are_found(spark, first, last):
+    rng = random.Random(12)
+    passage, *rest = ("".join(chr(rng.randint(first, last)) for _ in range(80)) for _ in range(5))
+    texts = [rest[0] + passage + rest[1], rest[2] + passage + rest[3]]
+    found = repeated_passages(documents(spark, texts)).collect()
+    assert [(r.doc_id, r.first_doc_id) for r in found] == [(2, 1)]
+    part = texts[1].encode()[found[0].start : found[0].stop].decode()
+    assert part in passage and len(part) == found[0].words >= 40
