@@ -48,15 +48,29 @@ def unspaced(data: np.ndarray) -> np.ndarray:
     return UNSPACED[pairs]
 
 
-def chunk_ends(data: np.ndarray, cut_one_in: int) -> np.ndarray:
-    """Ends of the chunks of a UTF-8 text.
+def chunk_edges(data: np.ndarray, cut_one_in: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Edges of the chunks of a UTF-8 text, and for each the start and stop of the bytes that decide it.
 
-    A cut follows a space, or stands before a character of a script written without spaces, if the
-    top of the hash there is zero.
+    A cut may follow a space or stand before a character of a script written without spaces. It is
+    made if the top of the hash there is zero. Of ``2 * cut_one_in`` such places in a row without a
+    cut, the one with the smallest hash is cut, so no chunk is much longer than that.
     """
-    may = SPACE[data] | np.append(unspaced(data)[1:], False)
-    ends = np.flatnonzero(may & (gear_hash(data) < 0x10000 // cut_one_in)) + 1
-    return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
+    places = np.flatnonzero(SPACE[data] | np.append(unspaced(data)[1:], False))
+    hashes = gear_hash(data)[places]
+    cut = hashes < 0x10000 // cut_one_in
+    low, high = np.arange(len(places)), np.arange(len(places))  # the places that decide each cut
+    most = 2 * cut_one_in
+    sure = np.concatenate([[-1], np.flatnonzero(cut), [len(places)]])
+    for i in np.flatnonzero(np.diff(sure) > most):
+        first = sure[i] + 1
+        smallest = np.lib.stride_tricks.sliding_window_view(hashes[first : sure[i + 1]], most).argmin(1)
+        chosen, window = np.unique(first + np.arange(len(smallest)) + smallest, return_index=True)
+        cut[chosen] = True
+        low[chosen] = first + np.append(window[1:], len(smallest)) - 1
+        high[chosen] = first + window + most - 1
+    cut &= places + 1 < len(data)
+    edges, since, until = places[cut] + 1, np.maximum(places[low[cut]] + 1 - WINDOW, 0), places[high[cut]] + 1
+    return tuple(np.concatenate([[0], x, [len(data)]]) for x in (edges, np.minimum(since, edges), until))
 
 
 def shortest_stretches(before: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,22 +106,23 @@ def stretches(rows: DataFrame, min_words: int, cut_one_in: int) -> DataFrame:
             for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
                 raw = text.encode()
                 data = np.frombuffer(raw, np.uint8)
-                edges = np.append(0, chunk_ends(data, cut_one_in))
+                edges, since, until = chunk_edges(data, cut_one_in)
                 solid = ~SPACE[data]
                 begins = (solid & np.append(True, ~solid[:-1])) | unspaced(data)
                 before = np.append(0, np.cumsum(np.add.reduceat(begins, edges[:-1], dtype=np.int64)))
                 first, end = shortest_stretches(before, min_words)
                 if not len(first):
                     continue
-                # The bytes that decided the first cut belong to the stretch: who holds them all has the same cuts.
-                leads, stops = np.maximum(edges[first] - WINDOW, 0), edges[end]
+                # The bytes that decide its edges belong to a stretch: who holds them all has the same edges.
+                leads, stops = since[first], until[end]
                 digests = (xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(leads.tolist(), stops.tolist()))
-                word = np.searchsorted(np.flatnonzero(begins), leads)
-                starts = np.minimum(np.append(np.flatnonzero(begins), len(data))[word], edges[first])
+                begins = np.flatnonzero(begins)
+                word = np.searchsorted(begins, leads)
+                starts = np.minimum(np.append(begins, len(data))[word], edges[first])
                 same = np.ones(len(first), np.int64)
                 found.append((
                     np.fromiter(digests, np.uint64).view(np.int64), same * row, same * doc_id,
-                    starts, stops - starts, word, before[end] - word,
+                    starts, stops - starts, word, np.searchsorted(begins, stops) - word,
                 ))
                 waiting += len(first)
                 if waiting > STRETCHES_AT_ONCE:
@@ -154,7 +169,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, cut_one_in: int = 4)
     A passage counts where one other text holds at least ``min_words`` words of it in a row; in scripts
     written without spaces, such as Chinese, Japanese and Thai, each character counts as a word. The words
     before its first cut and after its last one are not seen as repeated, about ``2 * cut_one_in``
-    together, so ``min_words`` must lie well below the length that shall be found. Returns one row for
+    together and seldom more than twice that, so ``min_words`` must lie that far below the length that
+    shall be found. Returns one row for
     each passage: doc_id, start, stop (bytes of the UTF-8 text), words and first_doc_id, the smallest
     id of a row that holds it. Where the first holder changes, a new passage starts; the two overlap
     if both holders have the words between. What lies within a passage of a smaller first_doc_id is not

@@ -6,12 +6,13 @@ import random
 from collections import defaultdict
 
 import duckdb
+import numpy as np
 import pytest
 import xxhash
 from rows import documents, odd_texts, words
 
 from ratecraft.llm.exact_copies import EXACT_COPIES_SQL, exact_copies, without_exact_copies
-from ratecraft.llm.passages import repeated_passages, without_repeated_passages
+from ratecraft.llm.passages import chunk_edges, repeated_passages, without_repeated_passages
 from ratecraft.llm.simhash import close_pairs, near_copies, without_near_copies
 from ratecraft.llm.tables import connected_components
 
@@ -183,3 +184,13 @@ def test_passages_of_scripts_without_spaces_are_found(spark, first, last):
     assert [(r.doc_id, r.first_doc_id) for r in found] == [(2, 1)]
     part = texts[1].encode()[found[0].start : found[0].stop].decode()
     assert part in passage and len(part) == found[0].words >= 40
+
+
+def test_every_passage_of_fifty_words_is_found(spark):
+    rng = random.Random(13)
+    passages = [words(rng, 50) for _ in range(1500)]
+    texts = [" ".join([*words(rng, 30), *p, *words(rng, 30)]) for p in passages * 2]
+    assert {r.doc_id for r in repeated_passages(documents(spark, texts)).collect()} == set(range(1501, 3001))
+    text = " ".join(words(rng, 50_000)).encode()
+    edges = chunk_edges(np.frombuffer(text, np.uint8), 4)[0].tolist()
+    assert max(len(text[a:b].split()) for a, b in zip(edges, edges[1:])) <= 8
