@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratecraft.llm.tables import numbered, written
+from ratecraft.llm.tables import numbered
 
 #: One pseudo-random 16-bit number for each byte value.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b]), 0) & 0xFFFF for b in range(256)], np.uint16)
@@ -60,14 +60,14 @@ def chunk_edges(data: np.ndarray, cut_one_in: int) -> tuple[np.ndarray, np.ndarr
     cut = hashes < 0x10000 // cut_one_in
     low, high = np.arange(len(places)), np.arange(len(places))  # the places that decide each cut
     most = 2 * cut_one_in
-    sure = np.concatenate([[-1], np.flatnonzero(cut), [len(places)]])
-    for i in np.flatnonzero(np.diff(sure) > most):
-        first = sure[i] + 1
-        smallest = np.lib.stride_tricks.sliding_window_view(hashes[first : sure[i + 1]], most).argmin(1)
-        chosen, window = np.unique(first + np.arange(len(smallest)) + smallest, return_index=True)
+    if len(places) >= most:
+        before = np.append(0, np.cumsum(cut))
+        free = np.flatnonzero(before[most:] == before[:-most])
+        smallest = np.lib.stride_tricks.sliding_window_view(hashes, most)[free].argmin(1)
+        chosen, first = np.unique(free + smallest, return_index=True)
         cut[chosen] = True
-        low[chosen] = first + np.append(window[1:], len(smallest)) - 1
-        high[chosen] = first + window + most - 1
+        low[chosen] = free[np.append(first[1:], len(free))[: len(first)] - 1]
+        high[chosen] = free[first] + most - 1
     cut &= places + 1 < len(data)
     edges, since, until = places[cut] + 1, np.maximum(places[low[cut]] + 1 - WINDOW, 0), places[high[cut]] + 1
     return tuple(np.concatenate([[0], x, [len(data)]]) for x in (edges, np.minimum(since, edges), until))
@@ -138,13 +138,13 @@ def _passages(rows: DataFrame, min_words: int, cut_one_in: int) -> DataFrame:
     """Passages of ``rows`` (row, doc_id, text) that an earlier row holds, in the order of doc_id and row."""
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    # Texts are cut twice, which takes less disk than to keep all stretches.
-    found = stretches(rows, min_words, cut_one_in)
-    shared = found.groupBy("digest").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high").select("digest")
-    held = written(found.join(shared, "digest"), "held")
-    place = F.struct("doc_id", "row")
-    again = held.join(held.groupBy("digest").agg(F.min(place).alias("first")), "digest").where(place > F.col("first"))
-    again = again.withColumn("first_doc_id", F.col("first.doc_id")).withColumn("stop", F.col("start") + F.col("size"))
+    same = Window.partitionBy("digest").orderBy("doc_id", "row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    again = (
+        stretches(rows, min_words, cut_one_in)
+        .withColumns({"first_row": F.first("row").over(same), "first_doc_id": F.first("doc_id").over(same)})
+        .where("row <> first_row")
+        .withColumn("stop", F.col("start") + F.col("size"))
+    )
     in_text = Window.partitionBy("row", "first_doc_id").orderBy("start", "stop")
     so_far = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     found = (
