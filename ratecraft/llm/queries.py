@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm import byte_bpe, context_tree, embeddings, exact_copies, packing, passages, quality, simhash, toxicity, url_rules
+from ratecraft.llm import byte_bpe, context_tree, embeddings, exact_copies, licenses, packing, passages, periodic_runs, quality, simhash, spelling, toxicity, url_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +89,39 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that a document shares with an earlier one."""
     return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+#: Notices that are counted and placed, and the licences they name.
+COUNTED_NOTICES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences each document names, where the three commonest notices stand, and how far use is restricted."""
+    found = licenses.scan_licenses(_table(spark, folder, "documents"))
+    counted = F.filter("notices", lambda notice: notice["phrase"].isin(*COUNTED_NOTICES))
+    names = F.create_map(*[F.lit(x) for pair in COUNTED_NOTICES.items() for x in pair])
+    return found.withColumn("counted", counted).select(
+        "doc_id", "n_words", F.size("counted").cast("bigint").alias("n_base"),
+        F.array_min("counted.word").alias("first_word"), F.array_max("counted.word").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(F.transform("counted.phrase", lambda phrase: names[phrase]))), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), F.col("restriction").alias("score"),
+    )
+
+
+def spelling_variant_groups(docs: DataFrame) -> DataFrame:
+    """Words of the documents with the more common word each is a variant of."""
+    return spelling.spelling_variants(docs)
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each document, its longest one, and digests of all runs and of what is left without them."""
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"), F.col("longest.length"), (-F.col("longest.period")).alias("period"),
+        F.expr("longest.length * 1000 div -longest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
