@@ -9,6 +9,8 @@ joined on these equal beginnings and ends, and then compared.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
 from zlib import crc32
@@ -20,11 +22,12 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm.tables import written
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+LOWER = {i: i + 32 for i in range(ord("A"), ord("Z") + 1)}
 #: Letters of Western European languages; there are at most 8,100 pairs of them in lower case.
-WORD = "([a-zÀ-ÿ]+)"
+WORD = re.compile("[a-zÀ-ÿ]+")
 PREFIX = 3  # pairs: one edit harms at most two that overlap, and one more is left
-KEYS_AT_ONCE = 200_000
+KEYS_AT_ONCE = 200_000  # handed to Spark together, which bounds memory
+WORDS_AT_ONCE = 500_000  # different ones that a task counts before it hands them over
 
 #: The near words of each word, by comparing all pairs.
 NEAR_WORDS_SQL = """
@@ -50,11 +53,30 @@ GROUP BY w.word, w.n
 """
 
 
+def text_words(text: str) -> list[str]:
+    """The words of a text, with A-Z in lower case."""
+    return WORD.findall(text.translate(LOWER))
+
+
 def vocabulary(docs: DataFrame, min_length: int, min_count: int) -> DataFrame:
-    """(word, n): how often each word occurs in the whole texts, with A-Z in lower case."""
-    words = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(WORD))
-    counts = docs.select(F.explode(words).alias("word")).where(F.length("word") >= min_length).groupBy("word").count()
-    return counts.where(F.col("count") >= min_count).withColumnRenamed("count", "n")
+    """(word, n): how often each word occurs in the whole texts. Each task sums up its own before the shuffle."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                counts.update(text_words(text))
+                if len(counts) > WORDS_AT_ONCE:
+                    yield frame(counts)
+                    counts.clear()
+        yield frame(counts)
+
+    def frame(counts: Counter[str]) -> pd.DataFrame:
+        long = [(word, n) for word, n in counts.items() if len(word) >= min_length]
+        return pd.DataFrame({"word": pd.Series([word for word, _ in long], dtype=object), "n": np.array([n for _, n in long], np.int64)})
+
+    found = docs.where("text is not null").select("text").mapInPandas(counted, "word string, n bigint")
+    return found.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
 def pivots(pairs: list[tuple[int, int]]) -> tuple[int, int]:
@@ -95,9 +117,10 @@ def equal_ends(length: int, place: int) -> set[tuple[int, int]]:
 
 
 def word_keys(words: DataFrame, commonness: dict[str, int]) -> DataFrame:
-    """(word, n, pivot, key): digests of the word's beginnings and ends around the pairs of its prefix.
+    """(id, size, letters, pivot, key) of ``words`` (id, word), for variants to meet in a join.
 
-    ``pivot`` marks those around the two pivots.
+    Keys are digests of a word's beginnings and ends around the pairs of its prefix, and ``pivot`` marks
+    those around the two pivots. ``letters`` has a bit for every letter that the word holds.
     """
 
     def keys(word: str) -> Iterator[tuple[bool, int]]:
@@ -113,36 +136,43 @@ def word_keys(words: DataFrame, commonness: dict[str, int]) -> DataFrame:
             yield (a, b) in around_pivots, heads[a] << 32 | tails[b]
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows: list[tuple[str, int, bool, int]] = []
+        rows: list[tuple[int, int, int, bool, int]] = []
         for batch in batches:
-            for word, n in zip(batch["word"], batch["n"]):
-                rows.extend((word, n, pivot, key) for pivot, key in keys(word))
+            for number, word in zip(batch["id"], batch["word"]):
+                letters = sum(1 << i for i in {ord(c) % 63 for c in word})
+                rows.extend((number, len(word), letters, pivot, key) for pivot, key in keys(word))
                 if len(rows) > KEYS_AT_ONCE:
                     yield frame(rows)
                     rows = []
         yield frame(rows)
 
-    def frame(rows: list[tuple[str, int, bool, int]]) -> pd.DataFrame:
-        word, n, pivot, key = zip(*rows) if rows else ((),) * 4
-        return pd.DataFrame({"word": word, "n": n, "pivot": pivot, "key": np.array(key, np.uint64).view(np.int64)})
+    def frame(rows: list[tuple[int, int, int, bool, int]]) -> pd.DataFrame:
+        number, size, letters, pivot, key = zip(*rows) if rows else ((),) * 5
+        key = np.array(key, np.uint64).view(np.int64)
+        return pd.DataFrame({"id": number, "size": size, "letters": letters, "pivot": pivot, "key": key})
 
-    return words.mapInPandas(listed, "word string, n bigint, pivot boolean, key bigint")
+    return words.mapInPandas(listed, "id bigint, size int, letters bigint, pivot boolean, key bigint")
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """(word, n, other, other_n), in both directions, for all words (word, n) that are one edit apart."""
+    """(word, n, other, other_n), in both directions, for all ``words`` (id, word, n) that are one edit apart."""
     counts = words.select(F.explode(F.expr("transform(sequence(1, length(word) - 1), i -> substring(word, i, 2))")).alias("pair"))
     # At most 8,100 pairs. Different pairs get different ranks, so that a prefix holds the same pairs in any word.
     ranked = counts.groupBy("pair").count().orderBy("count", "pair").collect()
     # Comparing words is more work than their size in bytes suggests, so the number of tasks is set.
     tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = written(word_keys(words.repartition(tasks, "word"), {row["pair"]: i for i, row in enumerate(ranked)}), "keys").repartition(tasks, "key")
-    pivot = keys.where("pivot").select("key", "word", "n")
-    prefix = keys.select("key", F.col("word").alias("other"), F.col("n").alias("other_n"))
-    one_edit = (F.abs(F.length("word") - F.length("other")) <= 1) & (F.levenshtein("word", "other", 1) == 1)
-    found = pivot.join(prefix, "key").where(one_edit).select("word", "n", "other", "other_n")
-    back = found.select(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n"))
-    return found.unionByName(back).distinct()
+    keys = word_keys(words.repartition(tasks, "id"), {row["pair"]: i for i, row in enumerate(ranked)})
+    keys = written(keys, "keys").repartition(tasks, "key")
+    # One edit takes one letter away at most and adds one at most.
+    alike = "a.id <> b.id and abs(a.size - b.size) <= 1 and bit_count(a.letters ^ b.letters) <= 2"
+    met = keys.where("pivot").alias("a").join(keys.alias("b"), "key").where(alike)
+    met = met.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+    one, two = (words.select(F.col("id").alias(side), F.struct("word", "n").alias(f"{side}_word")) for side in ("a", "b"))
+    near = met.join(one, "a").join(two, "b").where("levenshtein(a_word.word, b_word.word, 1) = 1")
+    directions = F.array(F.struct(F.col("a_word").alias("a"), F.col("b_word").alias("b")), F.struct(F.col("b_word").alias("a"), F.col("a_word").alias("b")))
+    return near.select(F.explode(directions).alias("pair")).select(
+        "pair.a.word", "pair.a.n", F.col("pair.b.word").alias("other"), F.col("pair.b.n").alias("other_n")
+    )
 
 
 def spelling_variants(docs: DataFrame, min_length: int = 5, min_count: int = 3, times: int = 2) -> DataFrame:
@@ -158,7 +188,8 @@ def spelling_variants(docs: DataFrame, min_length: int = 5, min_count: int = 3,
     """
     if min_length < PREFIX + 2 or times < 2:
         raise ValueError("min_length must be at least 5 and times at least 2")
-    words = written(vocabulary(docs, min_length, min_count), "words")
+    # Numbers must not change when a lost task runs again, so they are written before use.
+    words = written(vocabulary(docs, min_length, min_count).withColumn("id", F.monotonically_increasing_id()), "words")
     best = F.min(F.struct((-F.col("other_n")).alias("less"), F.col("other").alias("word"))).alias("best")
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best)
     enough = -F.col("best.less") >= times * F.col("n")

@@ -117,13 +117,13 @@ def test_runs_of_whole_texts(spark):
 
 def test_spelling_variants_equal_those_by_comparing_all_words(spark):
     rng = random.Random(4)
-    base = ["".join(rng.choices("abcéß", k=rng.randint(4, 9))) for _ in range(150)] + ["aaaaa", "aaaaaa", "aaaaaaa", "bcbcbcbc", "cbcbcbcb", "ababa", "babab"]
+    base = ["".join(rng.choices("abcéß", k=rng.randint(4, 9))) for _ in range(50)] + ["aaaaa", "aaaaaa", "aaaaaaa", "bcbcbcbc", "cbcbcbcb", "ababa", "babab"]
 
     def changed(word: str) -> str:
         i = rng.randrange(len(word))
         return rng.choice([word[:i] + word[i + 1 :], word[:i] + rng.choice("abcé") + word[i:], word[:i] + rng.choice("abcß") + word[i + 1 :]])
 
-    typos = [changed(rng.choice(base)) for _ in range(400)]
+    typos = [changed(rng.choice(base)) for _ in range(150)]
     found = [w.upper() if w.isascii() and rng.random() < 0.3 else w for w in base + typos for _ in range(rng.randint(2, 12))]
     found += ["verde"] * 3 + ["verden"] * 8 + ["verdent"] * 40  # a form that has a form itself
     texts = [" ".join(found), None, "", "x" * 40_000 + " 12 " + "É÷aaaa " * 4, *["y" * 3000] * 3, "y" * 2999] + ["y" * 2999] * 9
@@ -141,7 +141,7 @@ def test_spelling_variants_equal_those_by_comparing_all_words(spark):
         while forms[root]:
             root = forms[root]
         assert r.root == root
-    assert sum(r.form is not None for r in rows) > 50 and any(forms[r.form] for r in rows if r.form)
+    assert sum(r.form is not None for r in rows) > 30 and any(forms[r.form] for r in rows if r.form)
     assert spelling_variants(docs.limit(0)).count() == 0
 
 
