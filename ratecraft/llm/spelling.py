@@ -26,8 +26,8 @@ LOWER = {i: i + 32 for i in range(ord("A"), ord("Z") + 1)}
 #: Letters of Western European languages; there are at most 8,100 pairs of them in lower case.
 WORD = re.compile("[a-zÀ-ÿ]+")
 PREFIX = 3  # pairs: one edit harms at most two that overlap, and one more is left
-KEYS_AT_ONCE = 200_000  # handed to Spark together, which bounds memory
-WORDS_AT_ONCE = 500_000  # different ones that a task counts before it hands them over
+KEYS_AT_ONCE = 50_000  # handed to Spark together, which bounds memory
+WORDS_AT_ONCE = 100_000  # different ones that a task counts before it hands them over
 
 #: The near words of each word, by comparing all pairs.
 NEAR_WORDS_SQL = """
