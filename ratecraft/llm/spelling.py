@@ -17,6 +17,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ LOWER = {i: i + 32 for i in range(ord("A"), ord("Z") + 1)}
 WORD = re.compile("[a-zÀ-ÿ]+")
 PREFIX = 3  # pairs: one edit harms at most two that overlap, and one more is left
 KEYS_AT_ONCE = 50_000  # handed to Spark together, which bounds memory
+TEXTS_AT_ONCE = 200
 WORDS_AT_ONCE = 100_000  # different ones that a task counts before it hands them over
 
 #: The near words of each word, by comparing all pairs.
@@ -61,21 +63,22 @@ def text_words(text: str) -> list[str]:
 def vocabulary(docs: DataFrame, min_length: int, min_count: int) -> DataFrame:
     """(word, n): how often each word occurs in the whole texts. Each task sums up its own before the shuffle."""
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
         for batch in batches:
-            for text in batch["text"]:
-                counts.update(text_words(text))
+            for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                for text in batch.column("text").slice(i, TEXTS_AT_ONCE).to_pylist():
+                    counts.update(text_words(text))
                 if len(counts) > WORDS_AT_ONCE:
-                    yield frame(counts)
+                    yield table(counts)
                     counts.clear()
-        yield frame(counts)
+        yield table(counts)
 
-    def frame(counts: Counter[str]) -> pd.DataFrame:
-        long = [(word, n) for word, n in counts.items() if len(word) >= min_length]
-        return pd.DataFrame({"word": pd.Series([word for word, _ in long], dtype=object), "n": np.array([n for _, n in long], np.int64)})
+    def table(counts: Counter[str]) -> pa.RecordBatch:
+        words = [word for word in counts if len(word) >= min_length]
+        return pa.RecordBatch.from_arrays([pa.array(words, "string"), pa.array([counts[word] for word in words], "int64")], ["word", "n"])
 
-    found = docs.where("text is not null").select("text").mapInPandas(counted, "word string, n bigint")
+    found = docs.where("text is not null").select("text").mapInArrow(counted, "word string, n bigint")
     return found.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
