@@ -14,14 +14,15 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from ratecraft.plans import queries
+from ratecraft.plans import personal, queries
 
 
 def jobs() -> dict:
     return {
         name: fn
-        for name, fn in inspect.getmembers(queries, inspect.isfunction)
-        if fn.__module__ == queries.__name__ and not name.startswith("_") and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
+        for module in (queries, personal)
+        for name, fn in inspect.getmembers(module, inspect.isfunction)
+        if fn.__module__ == module.__name__ and not name.startswith("_") and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
     }
 
 

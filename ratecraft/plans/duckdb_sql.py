@@ -457,4 +457,49 @@ ORACLES: dict[str, str] = {
       UNION ALL SELECT 'age_mean', CAST(age AS DOUBLE), y FROM by_age WHERE age IS NOT NULL
       UNION ALL SELECT 'age_window_mean', CAST(age AS DOUBLE), y FROM by_age WHERE age > 25 AND age < 75
       UNION ALL SELECT 'lambda_rmse', "lambda", rmse FROM sweep""",
+    # Personal jobs, by pairing every user with every movie and every movie with every other
+    "current_ratings": _W + RATING_LINES_SQL
+    + """, rows AS (
+        SELECT user_id, movie_id, rating, rated_epoch FROM ratings
+        UNION ALL SELECT user_id, movie_id, rating, rated_epoch FROM rating_judged WHERE reason IS NULL
+      ), timed AS (
+        SELECT user_id, movie_id, rating, CASE WHEN rated_epoch >= 100000000000 THEN rated_epoch // 1000 ELSE rated_epoch END AS rated_epoch
+        FROM rows WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+      ), ordered AS (
+        SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_epoch DESC NULLS LAST, rating DESC) AS place,
+               count(*) OVER (PARTITION BY user_id, movie_id) AS n_rows
+        FROM timed
+      )
+      SELECT user_id, movie_id, rating, rated_epoch, n_rows FROM ordered WHERE place = 1""",
+    "recommend_movies": _EFF
+    + """, ages AS (SELECT DISTINCT movie_id, age FROM train),
+      candidates AS (
+        SELECT c.movie_id, c.title, bm.b + ba.b AS b
+        FROM catalog c JOIN ages a ON a.movie_id = c.movie_id
+        JOIN b_movie bm ON bm.movie_id = c.movie_id AND bm."lambda" = 4.5
+        JOIN b_age ba ON ba.age IS NOT DISTINCT FROM a.age AND ba."lambda" = 4.5
+      ), users AS (SELECT DISTINCT user_id FROM ratings),
+      unrated AS (
+        SELECT u.user_id, c.*, row_number() OVER (PARTITION BY u.user_id ORDER BY round(c.b, 6) DESC, c.movie_id) AS rank
+        FROM users u CROSS JOIN candidates c
+        WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = u.user_id AND r.movie_id = c.movie_id)
+      )
+      SELECT n.user_id, CAST(rank AS INTEGER) AS rank, movie_id, title, m.mu + n.b + coalesce(bu.b, 0) AS prediction
+      FROM unrated n CROSS JOIN mu m LEFT JOIN b_user bu ON bu.user_id = n.user_id AND bu."lambda" = 4.5 WHERE rank <= 10""",
+    "similar_movies": _EFF
+    + """, tastes AS (
+        SELECT r.user_id, r.movie_id, avg(r.rating - m.mu - coalesce(bm.b, 0) - coalesce(bu.b, 0)) AS e
+        FROM labelled r CROSS JOIN mu m
+        LEFT JOIN b_movie bm ON bm."lambda" = 4.5 AND bm.movie_id = r.movie_id
+        LEFT JOIN b_user bu ON bu."lambda" = 4.5 AND bu.user_id IS NOT DISTINCT FROM r.user_id
+        WHERE r.movie_id IS NOT NULL GROUP BY r.user_id, r.movie_id
+      ), pairs AS (
+        SELECT a.movie_id, b.movie_id AS similar_movie_id, count(*) AS n_common, sum(a.e * b.e) AS product, sqrt(sum(a.e * a.e) * sum(b.e * b.e)) AS root
+        FROM tastes a JOIN tastes b ON a.user_id IS NOT DISTINCT FROM b.user_id AND a.movie_id <> b.movie_id GROUP BY 1, 2
+      ), scored AS (
+        SELECT *, round(product / root * n_common / (n_common + 100), 6) AS similarity FROM pairs WHERE root >= 1e-12
+      ), ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_movie_id) AS rank FROM scored WHERE similarity > 0
+      )
+      SELECT movie_id, CAST(rank AS INTEGER) AS rank, similar_movie_id, similarity, n_common FROM ranked WHERE rank <= 10""",
 }

@@ -29,6 +29,7 @@ from ratecraft.operators.catalog import apply_year_fixes as apply_fixes
 from ratecraft.operators.catalog import extract_release_year as release_years_of
 from ratecraft.operators.histogram import equal_width_histogram, log10_histogram
 from ratecraft.operators.joins import null_safe_join
+from ratecraft.operators.joint import fit_joint_effects
 from ratecraft.operators.prepare import (
     PREPARED_COLUMNS,
     clean_ratings,
@@ -49,6 +50,7 @@ from ratecraft.plans.analysis import (
 )
 from ratecraft.sources import movie_lines as ML
 from ratecraft.sources import rating_lines as RL
+from ratecraft.sources.current import CurrentRatings
 from ratecraft.sources.drops import QUARANTINE_SCHEMA, RATING_LOG_SCHEMA, AppendLog, load_rating_drops
 from ratecraft.sources.tables import read_table
 from ratecraft.session import work_root
@@ -95,6 +97,15 @@ def ingest_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     return rating_log.read()
 
 
+def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest rating of each user and movie, with every delivered drop merged into the rating log once."""
+    a = analysis_for(spark, folder)
+    current = CurrentRatings(spark, f"{a.store.root}/current_ratings")
+    current.start(a.table("ratings"))
+    current.merge(ingest_rating_lines(spark, folder))
+    return current.read()
+
+
 def parse_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog lines split into movie_id, title and genres at the first two '::'."""
     return ML.parse_movie_lines(read_table(spark, folder, "movie_lines"))
@@ -389,6 +400,15 @@ def regularized_effects(spark: SparkSession, folder: str, lam: float = VALIDATIO
     return E.effects_long(model, k).select("factor", "key", "effect", "n")
 
 
+def joint_effects(spark: SparkSession, folder: str, lam: float = VALIDATION_LAMBDA) -> DataFrame:
+    """Movie, user and age effects fitted together, where ``regularized_effects`` fits one after the other."""
+    a = analysis_for(spark, folder)
+    name = f"joint_effects_{lam!r}"
+    if a.store.has(f"{name}/effects"):
+        return a.store.read(f"{name}/effects")
+    return fit_joint_effects(a.train(), lam, lambda part, df: a.store.table(f"{name}/{part}", lambda: df))
+
+
 def effects_by_lambda(spark: SparkSession, folder: str) -> DataFrame:
     """Every fitted effect for every penalty of the grid."""
     return E.effects_long(_grid_model(spark, folder))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from frames import diff, duck_rows, duckdb_views, same_rows, spark_rows
-from ratecraft.plans import queries
+from ratecraft.plans import personal, queries
 from ratecraft.plans.duckdb_sql import ORACLES
 
 MEDIUM = [
@@ -33,13 +33,17 @@ ODD = [
     "effects_by_lambda",
     "model_comparison_zero_cold_start",
     "analysis_report",
+    "current_ratings",
+    "recommend_movies",
+    "similar_movies",
 ]
 
 
 def check(spark, folder, name):
     con = duckdb_views(folder)
     cols, expected = duck_rows(con, ORACLES[name])
-    df = getattr(queries, name)(spark, folder)
+    job = getattr(queries, name, None) or getattr(personal, name)
+    df = job(spark, folder)
     assert df.columns == cols
     got = spark_rows(df)
     assert same_rows(got, expected), diff(got, expected)
