@@ -15,7 +15,7 @@ from functools import lru_cache
 from os.path import commonprefix
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: How texts are split before encoding with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-TEXTS_AT_ONCE = 500  # whose tokens are handed to Spark together, which bounds memory
+TEXTS_AT_ONCE = 200  # whose tokens are handed to Spark together, which bounds memory
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -135,26 +135,40 @@ def decode(ids: Iterable[int], tokens: dict[int, bytes], block: int = 4096) -> I
 
 
 def encoded(docs: DataFrame, rank_file: str, split_pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """(doc_id, ids): the tokens of each row's whole text, without special tokens; a null text has none."""
+    """(doc_id, ids): the tokens of each row's whole text, without special tokens.
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    A null or empty text has none. Repeated rows are encoded one by one.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer, split = kept_transducer(rank_file), regex.compile(split_pattern)
         for batch in batches:
-            for i in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.iloc[i : i + TEXTS_AT_ONCE]
-                ids = [transducer.encode(split.findall(text)) for text in part["text"]]
-                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "ids": ids})
+            for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(i, TEXTS_AT_ONCE)
+                ids = [transducer.encode(split.findall(text)) for text in part.column("text").to_pylist()]
+                ends = pa.array(np.cumsum([0, *map(len, ids)]), "int32")
+                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(encode, "doc_id bigint, ids array<int>")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(encode, "doc_id bigint, ids array<int>")
+
+
+@lru_cache(maxsize=1)
+def kept_tokens(rank_file: str) -> dict[int, bytes]:
+    """The bytes of each token, for all tasks that a Python worker runs."""
+    return {rank: token for token, rank in read_ranks(rank_file).items()}
 
 
 def decoded(ids: str | Column, rank_file: str) -> Column:
-    """The text of a column of token ids."""
+    """The text of a column of token ids; null where the ids are null."""
 
-    @F.pandas_udf("string")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = {rank: token for token, rank in read_ranks(rank_file).items()}
+    @F.arrow_udf("string")
+    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = kept_tokens(rank_file)
         for batch in batches:
-            yield pd.Series(["".join(decode(row.tolist(), tokens)) for row in batch], dtype=object)
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                rows = batch.slice(i, TEXTS_AT_ONCE)
+                yield pa.array([None if row is None else "".join(decode(row, tokens)) for row in rows.to_pylist()], "string")
 
     return text(ids)
