@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.llm.tables import numbered, written
+from ratecraft.llm.tables import numbered, unnumbered, written
 
 #: The same result from grouping by whole texts.
 EXACT_COPIES_SQL = """
@@ -81,4 +81,4 @@ def without_exact_copies(docs: DataFrame) -> DataFrame:
     copies = written(copies, "copies")
     kept = copies.groupBy("_group").agg(F.max(F.struct("doc_id", "_row")).alias("kept")).select("kept._row")
     dropped = copies.select("_row").join(kept, "_row", "left_anti")
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    return unnumbered(rows.join(dropped, "_row", "left_anti"), docs)

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratecraft.llm.tables import numbered
+from ratecraft.llm.tables import numbered, unnumbered, written
 
 #: One pseudo-random 16-bit number for each byte value.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b]), 0) & 0xFFFF for b in range(256)], np.uint16)
@@ -27,7 +27,9 @@ UNSPACED = np.zeros(1 << 16, bool)
 for low, high in ((0xE0B8, 0xE0BB), (0xE180, 0xE181), (0xE19E, 0xE19F), (0xE380, 0xE3BF), (0xE480, 0xE9BF), (0xEFA4, 0xEFAB), (0xF0A0, 0xF0BF)):
     UNSPACED[low : high + 1] = True
 STRETCHES_AT_ONCE = 50_000  # handed to Spark together, which bounds memory
-STRETCH_SCHEMA = "digest bigint, row bigint, doc_id bigint, start int, size int, word int, words int"
+#: Two 32-bit numbers share a column, the one that varies less in its upper half, and columns that stay the
+#: same within a text come first. That makes the shuffle of all stretches a good deal smaller.
+STRETCH_SCHEMA = "row bigint, doc_id bigint, start_size bigint, word_words bigint, digest bigint"
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
@@ -90,9 +92,10 @@ def shortest_stretches(before: np.ndarray, min_words: int) -> tuple[np.ndarray,
 
 
 def stretches(rows: DataFrame, min_words: int, cut_one_in: int) -> DataFrame:
-    """The stretches of every whole text of ``rows`` (row, doc_id, text), in bytes of UTF-8.
+    """The stretches of every whole text of ``rows`` (row, doc_id, text).
 
-    ``word`` is the number of words before the stretch and ``words`` the number in it.
+    ``start_size`` holds a stretch's start and size in bytes of UTF-8, and ``word_words`` the number of words
+    before it and in it.
     """
     names = [c.split()[0] for c in STRETCH_SCHEMA.split(", ")]
 
@@ -121,8 +124,8 @@ def stretches(rows: DataFrame, min_words: int, cut_one_in: int) -> DataFrame:
                 starts = np.minimum(np.append(begins, len(data))[word], edges[first])
                 same = np.ones(len(first), np.int64)
                 found.append((
-                    np.fromiter(digests, np.uint64).view(np.int64), same * row, same * doc_id,
-                    starts, stops - starts, word, np.searchsorted(begins, stops) - word,
+                    same * row, same * doc_id, starts << 32 | stops - starts, word << 32 | np.searchsorted(begins, stops) - word,
+                    np.fromiter(digests, np.uint64).view(np.int64),
                 ))
                 waiting += len(first)
                 if waiting > STRETCHES_AT_ONCE:
@@ -143,7 +146,11 @@ def _passages(rows: DataFrame, min_words: int, cut_one_in: int) -> DataFrame:
         stretches(rows, min_words, cut_one_in)
         .withColumns({"first_row": F.first("row").over(same), "first_doc_id": F.first("doc_id").over(same)})
         .where("row <> first_row")
-        .withColumn("stop", F.col("start") + F.col("size"))
+        .selectExpr(
+            "row", "doc_id", "first_doc_id", "cast(start_size >> 32 as int) as start",
+            "cast((start_size >> 32) + (start_size & 4294967295) as int) as stop",
+            "word_words >> 32 as word", "(word_words >> 32) + (word_words & 4294967295) as last_word",
+        )
     )
     in_text = Window.partitionBy("row", "first_doc_id").orderBy("start", "stop")
     so_far = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
@@ -153,7 +160,7 @@ def _passages(rows: DataFrame, min_words: int, cut_one_in: int) -> DataFrame:
         .groupBy("row", "doc_id", "first_doc_id", "run")
         .agg(
             F.min("start").alias("start"), F.max("stop").alias("stop"),
-            (F.max(F.col("word") + F.col("words")) - F.min("word")).cast("bigint").alias("words"),
+            (F.max("last_word") - F.min("word")).alias("words"),
         )
     )
     # A part of a passage may have one more holder by chance, with the same word before it.
@@ -201,5 +208,6 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 20, cut_one_in:
         "if(i = 0, 0, _cuts[i - 1].stop) + 1, "
         "if(i = size(_cuts), length(cast(text as binary)), _cuts[i].start) - if(i = 0, 0, _cuts[i - 1].stop)), 'UTF-8')), '')"
     )
-    joined = rows.join(spans, "_row", "left")
-    return joined.withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)
+    # Written first, so that Spark knows their size: few enough are sent to the texts, not the texts to them.
+    joined = rows.join(written(spans, "cuts"), "_row", "left")
+    return unnumbered(joined.withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(kept)), docs)

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.llm.tables import connected_components, numbered, written
+from ratecraft.llm.tables import connected_components, numbered, unnumbered, written
 
 BITS = 64
 
@@ -124,4 +124,4 @@ def without_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: i
     found = written(found, "groups")
     place = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_row")
     kept = found.groupBy("_group").agg(F.min(place).alias("kept")).select("kept._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    return unnumbered(rows.join(kept, "_row", "left_semi"), docs)

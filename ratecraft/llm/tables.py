@@ -21,12 +21,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _own_names(docs: DataFrame) -> list[str]:
+    return [c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)]
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a unique number ``_row`` for each row, which tells rows apart whose doc_id repeats.
 
-    The numbers are written before use, as they could change when a lost task runs again.
+    The numbers are written before use, as they could change when a lost task runs again. Columns but
+    doc_id and text get names of their own, so that none clashes with what an operator adds.
     """
-    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    return written(docs.toDF(*_own_names(docs)).withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
+def unnumbered(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of ``numbered(docs)`` with the columns of ``docs`` again."""
+    return rows.select(*_own_names(docs)).toDF(*docs.columns)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

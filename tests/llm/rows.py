@@ -15,8 +15,8 @@ def words(rng: random.Random, n: int) -> list[str]:
 
 def documents(spark: SparkSession, texts: list[str | None], first_id: int = 1) -> DataFrame:
     """doc_id and text, with further columns named like those that operators make."""
-    rows = [(first_id + i, t, "x", 1, True, "g") for i, t in enumerate(texts)]
-    return spark.createDataFrame(rows, "doc_id bigint, text string, keep_id string, n int, kept boolean, block string")
+    rows = [(first_id + i, t, "x", 1, True, "g", i, "c") for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, "doc_id bigint, text string, keep_id string, n int, kept boolean, block string, _row int, _cuts string")
 
 
 def odd_texts() -> list[str | None]:

@@ -58,6 +58,7 @@ def test_encoding_and_decoding_whole_tables(spark, reference):
     rows = encoded(documents(spark, texts), RANKS).withColumn("back", decoded("ids", RANKS)).collect()
     assert {r.doc_id: (r.ids, r.back) for r in rows} == {i + 1: (reference.encode_ordinary(t or ""), t or "") for i, t in enumerate(texts)}
     assert encoded(documents(spark, texts).limit(0), RANKS).count() == 0
+    assert spark.sql("SELECT cast(null as array<int>) AS ids").select(decoded("ids", RANKS)).first()[0] is None
 
 
 def test_word_by_word_ids_equal_whole_text_ids():
