@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -24,6 +25,7 @@ class SharedFiles:
     def __init__(self, spark: SparkSession):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsc.hadoopConfiguration()
+        self._arrays = spark._jvm.org.apache.commons.lang3.ArrayUtils
 
     def exists(self, path: str) -> bool:
         target = self._path(path)
@@ -37,14 +39,25 @@ class SharedFiles:
             return []
         return sorted(f.getPath().getName() for f in filesystem.listStatus(target) if f.isDirectory())
 
-    def files(self, path: str) -> list[tuple[str, int, int]]:
-        """(path, size, modification time) of every file at or below ``path``, in order."""
+    def full_path(self, path: str) -> str:
+        """``path`` with its scheme, as Spark names files."""
         target = self._path(path)
-        found, out = target.getFileSystem(self._conf).listFiles(target, True), []
-        while found.hasNext():
-            f = found.next()
-            out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-        return sorted(out)
+        return target.getFileSystem(self._conf).makeQualified(target).toString()
+
+    def listing(self, path: str) -> list[str]:
+        """A line with name, size and modification time for every file at or below ``path``, in order.
+
+        Each folder takes one call, however many files it holds.
+        """
+        target = self._path(path)
+        statuses = self._arrays.toString(target.getFileSystem(self._conf).listStatus(target))
+        found = []
+        for status in re.split(r"(?<=[}]),(?=\w+[{]path=)", statuses[1:-1]):
+            if folder := re.search(r"[{]path=(.*); isDirectory=true", status):
+                found += self.listing(folder[1])
+            else:
+                found.append(re.sub(r"access_time=\d+", "", status))
+        return sorted(found)
 
 
 def input_fingerprint(spark: SparkSession, paths: Sequence[str], extra: object = None) -> str:
@@ -53,7 +66,7 @@ def input_fingerprint(spark: SparkSession, paths: Sequence[str], extra: object =
     Only file metadata is listed; no Spark job runs and no file is opened.
     """
     files = SharedFiles(spark)
-    text = json.dumps([[files.files(path) for path in paths], extra], sort_keys=True, default=str)
+    text = json.dumps([[files.listing(path) for path in paths], extra], sort_keys=True, default=str)
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 

@@ -112,3 +112,30 @@ def test_movie_stats_stream_upserts_and_restarts(spark):
     start_movie_stats_stream(spark, **args).awaitTermination()
     out = {r.movie_id: (r.n, r.mean_rating, r.last_epoch) for r in movie_rating_stats(read_upsert_table(spark, args["table"])).collect()}
     assert out == {10: (2, 3.0, 300), 11: (0, None, 20), None: (2, 3.0, 50)}
+
+
+def test_archive_lines_of_odd_members(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ratecraft.sources.archives.BYTES_AT_ONCE", 10)
+    folder = tmp_path / "a+b (1)"
+    folder.mkdir()
+    with zipfile.ZipFile(folder / "x.zip", "w") as archive:
+        archive.writestr("ratings.dat", "one\r\n\r\n\ntwo\r\r\nlonger than ten\x85\nend\r")
+    with zipfile.ZipFile(folder / "y.zip", "w") as archive:
+        archive.writestr("ratings.dat", "")
+    rows = sorted(tuple(r) for r in read_archive_members(spark, str(folder), "ratings.dat").collect())
+    lines = ["one", "", "", "two\r", "longer than ten\x85", "end\r"]
+    assert rows == [("x", "ratings.dat", i, line) for i, line in enumerate(lines, 1)]
+
+
+def test_listing_names_every_file_once_and_notices_changes(spark, tmp_path):
+    from ratecraft.operators.store import SharedFiles
+
+    for name in ("a.parquet", "b, c}.parquet", "deep/d.parquet"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("x")
+    files = SharedFiles(spark)
+    before = files.listing(str(tmp_path))
+    assert len(before) == 3 and files.listing(str(tmp_path)) == before
+    (tmp_path / "deep/d.parquet").write_text("longer")
+    assert len(set(files.listing(str(tmp_path))) - set(before)) == 1
+    assert len(files.listing(str(tmp_path / "a.parquet"))) == 1
