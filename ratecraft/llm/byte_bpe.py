@@ -12,6 +12,7 @@ import base64
 import codecs
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched, pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -125,13 +126,9 @@ def decode(ids: Iterable[int], tokens: dict[int, bytes], block: int = 4096) -> I
     Bytes that are not UTF-8 become U+FFFD.
     """
     machine = codecs.getincrementaldecoder("utf-8")("replace")
-    waiting: list[bytes] = []
-    for i in ids:
-        waiting.append(tokens[i])
-        if len(waiting) == block:
-            yield machine.decode(b"".join(waiting))
-            waiting = []
-    yield machine.decode(b"".join(waiting), final=True)
+    for part in batched(ids, block):
+        yield machine.decode(b"".join(map(tokens.__getitem__, part)))
+    yield machine.decode(b"", final=True)
 
 
 def encoded(docs: DataFrame, rank_file: str, split_pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -169,6 +166,8 @@ def decoded(ids: str | Column, rank_file: str) -> Column:
         for batch in batches:
             for i in range(0, len(batch), TEXTS_AT_ONCE):
                 rows = batch.slice(i, TEXTS_AT_ONCE)
-                yield pa.array([None if row is None else "".join(decode(row, tokens)) for row in rows.to_pylist()], "string")
+                values, edges = rows.values.to_numpy(), rows.offsets.to_pylist()
+                texts = ("".join(decode(values[a:b].tolist(), tokens)) for a, b in pairwise(edges))
+                yield pa.array([text if valid else None for text, valid in zip(texts, rows.is_valid().to_pylist())], "string")
 
     return text(ids)
