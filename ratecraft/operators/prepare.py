@@ -64,11 +64,6 @@ def prepare_with_title_year(ratings: DataFrame, years: DataFrame, as_of_year: in
     )
 
 
-def prepare_ratings(ratings: DataFrame, years: DataFrame, as_of_year: int = AGE_REFERENCE_YEAR) -> DataFrame:
-    """Prepared rating rows, one per rating row, repeats kept."""
-    return prepare_with_title_year(ratings, years, as_of_year).select(*PREPARED_COLUMNS)
-
-
 def release_year_audit(ratings: DataFrame, years: DataFrame) -> DataFrame:
     """Rated movies with an implausible year, before ('title_year') and after the fixes.
 

@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from ratecraft.operators.joins import null_safe_join
-
 
 def distinct_count(col: str) -> Column:
     """Exact number of distinct values, NULL counted as one value."""
@@ -43,14 +41,16 @@ def count_by_key(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count("*").alias("n"))
 
 
-def attach_group_stats(df: DataFrame, key: str, value: str = "rating") -> DataFrame:
-    """Each row with its group's row count ``n`` and mean ``<key>_mean``-style ``movie_mean``.
+def movie_cells(rows: DataFrame) -> DataFrame:
+    """movie_id, age, n and total: how many ratings each movie got at each age, and their sum."""
+    return rows.groupBy("movie_id", "age").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
 
-    The groups are aggregated first and joined back; with one row per group
-    the lookup side stays small even when one group holds most rows.
-    """
-    stats = df.groupBy(key).agg(F.count("*").alias("n"), F.avg(value).alias("movie_mean"))
-    return null_safe_join(df, stats, [key], "left")
+
+def movie_stats(cells: DataFrame) -> DataFrame:
+    """movie_id, n and movie_mean: row count and mean rating of each movie, from ``movie_cells``."""
+    return cells.groupBy("movie_id").agg(
+        F.sum("n").alias("n"), F.try_divide(F.sum("total"), F.sum("n")).alias("movie_mean")
+    )
 
 
 def gated_group_means(df: DataFrame, key: str, min_groups: int, value: str = "rating") -> DataFrame:

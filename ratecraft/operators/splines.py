@@ -56,14 +56,18 @@ def penalised_spline_trend(
     grid_size: int = 80,
     penalties: np.ndarray | None = None,
 ) -> DataFrame:
-    """x, fit, se, lower, upper on ``grid_size`` points from min to max x."""
+    """x, fit, se, lower, upper on ``grid_size`` points from min to max x.
+
+    The penalty makes a fit possible from two different x on, where it is a straight line; se, lower and
+    upper are NULL where the points leave nothing to judge the error by. With fewer there are no rows.
+    """
     spark = points.sparkSession
     pts = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y")
     )
     st = pts.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("*").alias("n")).first()
     lo, hi, n = st["lo"], st["hi"], st["n"]
-    if not n or hi <= lo or n <= n_basis:
+    if not n or hi <= lo:
         return spark.createDataFrame([], TREND_SCHEMA)
     basis = bspline_basis(F.col("x"), lo, hi, n_basis)
     b = pts.select(*[c.alias(f"b{j}") for j, c in enumerate(basis)], "y")
@@ -80,7 +84,7 @@ def penalised_spline_trend(
     penalty = difference_penalty(n_basis)
     scale = np.trace(gram) / max(np.trace(penalty), 1e-300)
     grid = penalties if penalties is not None else scale * np.logspace(-8, 4, 61)
-    best = None
+    best = stiffest = None
     for lam in grid:
         a = gram + lam * penalty
         try:
@@ -89,16 +93,16 @@ def penalised_spline_trend(
         except np.linalg.LinAlgError:
             continue
         rss = max(yy - 2 * beta @ xty + beta @ gram @ beta, 0.0)
-        if n - edf <= 0:
+        if n - edf < 0.5:  # the curve runs through the points, so they don't tell how good it is
+            stiffest = (None, lam, beta, edf, rss)
             continue
         gcv = n * rss / (n - edf) ** 2
         if best is None or gcv < best[0]:
             best = (gcv, lam, beta, edf, rss)
-    if best is None:
-        return spark.createDataFrame([], TREND_SCHEMA)
-    _, lam, beta, edf, rss = best
+    judged = best is not None
+    _, lam, beta, edf, rss = best or stiffest
     a_inv = np.linalg.inv(gram + lam * penalty)
-    sigma2 = rss / (n - edf)
+    sigma2 = rss / (n - edf) if judged else 0.0
     cov = sigma2 * a_inv
 
     step = (hi - lo) / (grid_size - 1)
@@ -110,7 +114,7 @@ def penalised_spline_trend(
         (F.lit(float(cov[i, j])) * basis0[i] * basis0[j] for i in range(n_basis) for j in range(n_basis)),
         F.lit(0.0),
     )
-    out = gb.select("x", fit.alias("fit"), F.sqrt(F.greatest(var, F.lit(0.0))).alias("se"))
+    out = gb.select("x", fit.alias("fit"), F.when(F.lit(judged), F.sqrt(F.greatest(var, F.lit(0.0)))).alias("se"))
     return out.select(
         "x",
         "fit",
@@ -118,21 +122,3 @@ def penalised_spline_trend(
         (F.col("fit") - F.lit(NORMAL_975) * F.col("se")).alias("lower"),
         (F.col("fit") + F.lit(NORMAL_975) * F.col("se")).alias("upper"),
     )
-
-
-def penalised_spline_numpy(x: np.ndarray, y: np.ndarray, lam: float, n_basis: int = 10) -> np.ndarray:
-    """Coefficients of the same fit for a fixed penalty, computed directly (for checks)."""
-    lo, hi = float(x.min()), float(x.max())
-    h = (hi - lo) / (n_basis - 3)
-
-    def card(u):
-        return np.select(
-            [(u >= 0) & (u < 1), (u >= 1) & (u < 2), (u >= 2) & (u < 3), (u >= 3) & (u <= 4)],
-            [u**3 / 6, (-3 * u**3 + 12 * u**2 - 12 * u + 4) / 6, (3 * u**3 - 24 * u**2 + 60 * u - 44) / 6, (4 - u) ** 3 / 6],
-            0.0,
-        )
-
-    design = np.stack([card((x - (lo + (j - 3) * h)) / h) for j in range(n_basis)], axis=1)
-    return np.linalg.solve(design.T @ design + lam * difference_penalty(n_basis), design.T @ y)
-
-

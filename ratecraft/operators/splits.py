@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.operators.joins import null_safe_join
+from ratecraft.operators.quantiles import exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 MIN_BUCKET_BITS, MAX_BUCKET_BITS = 4, 28
@@ -84,25 +85,9 @@ class StrataCuts:
 
 
 def strata_cuts(frame: DataFrame, rating: str = "rating") -> StrataCuts:
-    """Exact quartiles; ``percentile`` keeps a value->count map, tiny for star ratings."""
-    row = frame.agg(
-        F.min(rating).alias("q0"),
-        F.percentile(F.col(rating), F.array(*[F.lit(q) for q in QUARTILES])).alias("q"),
-        F.count("*").alias("n"),
-    ).first()
-    qs = row["q"] or [None, None, None]
-    return StrataCuts(row["q0"], *qs, n=row["n"])
-
-
-def approx_strata_cuts(frame: DataFrame, rating: str = "rating", accuracy: int = 10000) -> StrataCuts:
-    """Quartiles within 1/accuracy rank error, for continuous targets at scale."""
-    row = frame.agg(
-        F.min(rating).alias("q0"),
-        F.percentile_approx(rating, QUARTILES, accuracy).alias("q"),
-        F.count("*").alias("n"),
-    ).first()
-    qs = row["q"] or [None, None, None]
-    return StrataCuts(row["q0"], *qs, n=row["n"])
+    """Exact quartiles, in bounded memory also for targets with a different value on every row."""
+    lowest, quartiles, n = exact_quantiles(frame, rating, QUARTILES)
+    return StrataCuts(lowest, *quartiles, n=n)
 
 
 def order_hash(seed: int) -> Column:

@@ -101,21 +101,27 @@ def ols_summary(points: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """Pearson correlations of every pair of columns in long form: var_a, var_b, r.
 
-    r is NULL, without error, when a variable is constant or fewer than two
-    points exist.
+    ``weight`` names a column that says how many equal points a row stands for. r is NULL, without
+    error, when a variable is constant or fewer than two points exist. Rows with a NULL in one of the
+    columns are left out.
     """
     cols = list(columns)
-    aggs = [F.stddev_samp(F.col(c).cast("double")).alias(f"sd_{i}") for i, c in enumerate(cols)]
-    for i, j in product(range(len(cols)), repeat=2):
-        if i <= j:
-            aggs.append(F.covar_samp(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")).alias(f"cov_{i}_{j}"))
-    stats = df.agg(*aggs)
+    w = F.col(weight).cast("double") if weight else F.lit(1.0)
+    points = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)], w.alias("w")).dropna()
+    x = [F.col(f"x{i}") for i in range(len(cols))]
+    first = points.agg(*[F.try_divide(F.sum(v * F.col("w")), F.sum("w")) for v in x]).first()
+    off = [v - F.lit(mean).cast("double") for v, mean in zip(x, first)]  # sums of small numbers lose no digits
+    pairs = [(i, j) for i, j in product(range(len(cols)), repeat=2) if i <= j]
+    stats = points.agg(
+        *[F.sum(F.col("w") * off[i] * off[j]).alias(f"s_{i}_{j}") for i, j in pairs],
+        *[(F.min(v) < F.max(v)).alias(f"varies_{i}") for i, v in enumerate(x)],
+    )
     entries = []
     for i, j in product(range(len(cols)), repeat=2):
-        a, b = min(i, j), max(i, j)
-        r = F.try_divide(F.col(f"cov_{a}_{b}"), F.col(f"sd_{i}") * F.col(f"sd_{j}"))
+        r = F.try_divide(F.col(f"s_{min(i, j)}_{max(i, j)}"), F.sqrt(F.col(f"s_{i}_{i}")) * F.sqrt(F.col(f"s_{j}_{j}")))
+        r = F.when(F.col(f"varies_{i}") & F.col(f"varies_{j}"), F.lit(1.0) if i == j else r)
         entries.append(F.struct(F.lit(cols[i]).alias("var_a"), F.lit(cols[j]).alias("var_b"), r.alias("r")))
     return stats.select(F.explode(F.array(*entries)).alias("e")).select("e.*")

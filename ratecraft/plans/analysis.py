@@ -27,6 +27,7 @@ from ratecraft.operators.catalog import movie_years
 from ratecraft.operators.effects import EffectModel, fit_effects, movie_from_sums
 from ratecraft.operators.joins import null_safe_join
 from ratecraft.operators.prepare import PREPARED_COLUMNS, prepare_with_title_year, release_year_audit
+from ratecraft.operators.profile import movie_cells, movie_stats
 from ratecraft.operators.splits import cold_start_repair, stratified_holdout
 from ratecraft.operators.store import TableStore, input_fingerprint
 from ratecraft.session import work_root
@@ -67,10 +68,10 @@ CODE_DIGEST = _code_digest()
 class RatingAnalysis:
     """Shared, written-once tables of one analysis over one folder of inputs."""
 
-    def __init__(self, spark: SparkSession, folder: str, store_root: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, store_root: str | None = None, fingerprint: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        root = store_root or f"{work_root(spark)}/analysis-{analysis_fingerprint(spark, self.folder)}"
+        root = store_root or f"{work_root(spark)}/analysis-{fingerprint or analysis_fingerprint(spark, self.folder)}"
         self.store = TableStore(spark, root)
         self._models: dict[tuple, EffectModel] = {}
 
@@ -100,7 +101,7 @@ class RatingAnalysis:
         """Prepared rows plus the uncorrected title year; the year audit is written alongside."""
 
         def build() -> DataFrame:
-            return spread(prepare_with_title_year(self.table("ratings"), self.years()))
+            return prepare_with_title_year(spread(self.table("ratings")), self.years())
 
         self.store.table("release_year_audit", lambda: release_year_audit(self.table("ratings"), self.years()))
         return self.store.table("prepared_ratings", build)
@@ -163,6 +164,14 @@ class RatingAnalysis:
     def modeling(self) -> DataFrame:
         return self.rows("train", "test")
 
+    def movie_cells(self) -> DataFrame:
+        """Ratings and their sum for each movie and age of the modeling rows."""
+        return self.store.table("movie_cells", lambda: movie_cells(self.modeling()))
+
+    def movie_stats(self) -> DataFrame:
+        """Row count and mean rating of each movie; written, so that Spark knows how small it is."""
+        return self.store.table("movie_stats", lambda: movie_stats(self.movie_cells()))
+
     # Models ----------------------------------------------------------------
     def model(self, lambdas: tuple[float, ...] = tuple(LAMBDA_GRID), third_key: str = "age") -> EffectModel:
         """Effects fitted on the train rows for every penalty given, written once."""
@@ -234,10 +243,11 @@ def check_validation_keys(split: DataFrame) -> None:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Repartition a result that came from too few input files to use every core.
+    """Repartition an input table of too few files to use every core.
 
     Inputs at scale arrive as many files and keep their natural partitioning;
-    a single small file would otherwise make every later scan one task.
+    a single small file would otherwise make every later scan one task. ``df``
+    must be a plain scan, so that counting its partitions runs no job.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -261,5 +271,5 @@ def analysis_for(spark: SparkSession, folder: str) -> RatingAnalysis:
     key = (spark.sparkContext.applicationId, folder, analysis_fingerprint(spark, folder))
     with _LOCK:
         if key not in _CACHE:
-            _CACHE[key] = RatingAnalysis(spark, folder)
+            _CACHE[key] = RatingAnalysis(spark, folder, fingerprint=key[2])
         return _CACHE[key]

@@ -58,7 +58,7 @@ from ratecraft.session import work_root
 AGE_WINDOW = (25, 75)
 CORRELATION_AGE_WINDOW = (25, 70)
 USER_MEANS_MIN = 100
-USER_TREND_BINS = 4096
+USER_TREND_BINS = 256
 
 
 def _in_open_range(col: str, lo: float, hi: float):
@@ -350,12 +350,9 @@ def user_means_min_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def movie_stats_per_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Modeling rows with their movie's row count and mean rating attached."""
-    m = analysis_for(spark, folder).modeling().select(
-        "rating", "movie_id", "user_id", "year_rated", "age", "rating_lag", "release_year"
-    )
-    return P.attach_group_stats(m, "movie_id").select(
-        "rating", "movie_id", "user_id", "year_rated", "age", "rating_lag", "release_year", "n", "movie_mean"
-    )
+    a = analysis_for(spark, folder)
+    m = a.modeling().select("rating", "movie_id", "user_id", "year_rated", "age", "rating_lag", "release_year")
+    return null_safe_join(m, a.movie_stats(), ["movie_id"])
 
 
 def global_mean_rating(spark: SparkSession, folder: str) -> DataFrame:
@@ -502,9 +499,13 @@ def age_trend_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def age_movie_mean_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """Pearson matrix of age and movie mean rating over rating rows with 25 < age < 70."""
-    rows = movie_stats_per_rating(spark, folder).where(_in_open_range("age", *CORRELATION_AGE_WINDOW))
-    return correlation_matrix(rows, ["age", "movie_mean"])
+    """Pearson matrix of age and movie mean rating over rating rows with 25 < age < 70.
+
+    Ratings of one movie at one age are equal points, so their number is all that is needed of them.
+    """
+    a = analysis_for(spark, folder)
+    cells = a.movie_cells().where(_in_open_range("age", *CORRELATION_AGE_WINDOW)).select("movie_id", "age", F.col("n").alias("points"))
+    return correlation_matrix(null_safe_join(cells, a.movie_stats(), ["movie_id"]), ["age", "movie_mean"], "points")
 
 
 def histogram_movie_effects(spark: SparkSession, folder: str) -> DataFrame:
@@ -559,7 +560,7 @@ def smooth_trend_age_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def smooth_trend_user_effects(spark: SparkSession, folder: str) -> DataFrame:
-    """LOESS trend of the user effect against user id, users collapsed into 4096 x-bins."""
+    """LOESS trend of the user effect against user id, users collapsed into 256 x-bins."""
     return loess_trend(user_effects(spark, folder), "user_id", "effect", bins=USER_TREND_BINS)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ratecraft.functions.distributions import f_upper_p, incomplete_beta, t_two_sided_p
 from ratecraft.operators.histogram import equal_width_histogram, log10_histogram
 from ratecraft.operators.smoothing import loess_trend
+from ratecraft.operators.splines import difference_penalty
 from ratecraft.operators.stats import correlation_matrix, ols_summary
 
 
@@ -143,8 +144,24 @@ def test_loess_binned_is_close(spark):
     assert max(abs(f - e) for (_, f), e in zip(got, expected)) < tol
 
 
+def penalised_spline_numpy(x: np.ndarray, y: np.ndarray, lam: float, n_basis: int = 10) -> np.ndarray:
+    """Coefficients of the same fit for a fixed penalty, computed directly (for checks)."""
+    lo, hi = float(x.min()), float(x.max())
+    h = (hi - lo) / (n_basis - 3)
+
+    def card(u):
+        return np.select(
+            [(u >= 0) & (u < 1), (u >= 1) & (u < 2), (u >= 2) & (u < 3), (u >= 3) & (u <= 4)],
+            [u**3 / 6, (-3 * u**3 + 12 * u**2 - 12 * u + 4) / 6, (3 * u**3 - 24 * u**2 + 60 * u - 44) / 6, (4 - u) ** 3 / 6],
+            0.0,
+        )
+
+    design = np.stack([card((x - (lo + (j - 3) * h)) / h) for j in range(n_basis)], axis=1)
+    return np.linalg.solve(design.T @ design + lam * difference_penalty(n_basis), design.T @ y)
+
+
 def test_penalised_spline_matches_direct_solve(spark):
-    from ratecraft.operators.splines import bspline_basis, penalised_spline_numpy, penalised_spline_trend
+    from ratecraft.operators.splines import bspline_basis, penalised_spline_trend
 
     rng = np.random.default_rng(2)
     x = rng.uniform(0, 100, 500)
@@ -162,6 +179,25 @@ def test_penalised_spline_matches_direct_solve(spark):
     assert len(auto) == 80 and all(r.se is not None and r.se >= 0 for r in auto)
 
 
+@pytest.mark.parametrize("n", [2, 3, 5, 10])
+def test_penalised_spline_fits_few_points(spark, n):
+    from ratecraft.operators.splines import penalised_spline_trend
+
+    df = spark.range(n).selectExpr("double(id) x", "2.0d * id + 1 y")
+    got = penalised_spline_trend(df, "x", "y").collect()
+    assert len(got) == 80
+    assert all(r.fit == pytest.approx(2 * r.x + 1, abs=1e-3) for r in got)
+    assert all((r.se is None) == (n == 2) for r in got)
+
+
+def test_correlation_counts_weighted_rows_as_points(spark):
+    rows = [(1, 2.0, 3), (2, 4.0, 1), (3, 5.0, 2), (9, None, 4)]
+    df = spark.createDataFrame(rows, "a INT, b DOUBLE, n BIGINT")
+    r = {(x.var_a, x.var_b): x.r for x in correlation_matrix(df, ["a", "b"], "n").collect()}
+    points = np.array([(a, b) for a, b, n in rows[:3] for _ in range(n)])
+    assert r[("a", "b")] == pytest.approx(np.corrcoef(points.T)[0, 1], abs=1e-12)
+
+
 def test_tail_probability_udfs_match_scalars(spark):
     from ratecraft.functions.distributions import f_p_value, t_p_value
 

@@ -65,3 +65,13 @@ def test_scoring_collapses_rows_before_joining_effects(spark, sf_small):
     text = plan(queries.model_comparison(spark, sf_small))
     first_join = text.find("Join")
     assert first_join > 0 and "HashAggregate" in text[first_join:]
+
+
+def test_movie_statistics_leave_ratings_in_place(spark, sf_small):
+    text = plan(queries.movie_stats_per_rating(spark, sf_small))
+    assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
+
+
+def test_correlation_reads_no_rating_rows(spark, sf_small):
+    files = queries.age_movie_mean_correlation(spark, sf_small).inputFiles()
+    assert files and all("/movie_" in f for f in files)

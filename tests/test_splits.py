@@ -7,8 +7,11 @@ import math
 import random
 from fractions import Fraction
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from ratecraft.operators.quantiles import exact_quantiles
 from ratecraft.operators.splits import cold_start_repair, strata_cuts, stratified_holdout
 
 SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, year_rated INT"
@@ -16,8 +19,6 @@ SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, year_rated INT"
 
 def brute_force(rows, seed, p):
     """Direct definition: quartile strata, order by md5 text then keys, first ceil(n*p) held."""
-    import numpy as np
-
     ratings = [r[2] for r in rows]
     q0 = min(ratings)
     q = list(np.percentile(ratings, [25, 50, 75]))
@@ -137,16 +138,24 @@ def test_property_random_frames(spark):
     check()
 
 
-def test_approximate_cuts_keep_exact_quotas(spark):
-    from ratecraft.operators.splits import approx_strata_cuts
+@pytest.mark.parametrize("values", [
+    [7.0], [1.0, 2.0], [3.0] * 50, [0.5 * (k % 10) for k in range(997)],
+    [((k * 7919) % 20011) ** 1.5 for k in range(20011)],  # a different value on every row
+    [2.0] * 3000 + [float(k) for k in range(4000)] + [-1e12, 1e12],
+], ids=["one", "two", "equal", "stars", "continuous", "common value"])
+def test_quantiles_by_narrowing_are_exact(spark, values):
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "x DOUBLE")
+    shares = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
+    lowest, got, n = exact_quantiles(df, "x", shares)
+    assert (lowest, n) == (min(values), len(values))
+    assert got == pytest.approx(np.percentile(values, [100 * s for s in shares]).tolist(), rel=1e-12)
 
-    rows = sample_rows(500, seed=5)
-    df = spark.createDataFrame(rows, SCHEMA)
-    cuts = approx_strata_cuts(df)
-    values = {r[2] for r in rows}
-    assert {cuts.q1, cuts.q2, cuts.q3} <= values and cuts.n == len(rows)
-    got = stratified_holdout(df, 3, "0.15", cuts=cuts).collect()
-    by = {}
-    for r in got:
-        by.setdefault(r.stratum, []).append(r.held_out)
-    assert all(sum(v) == math.ceil(len(v) * Fraction("0.15")) for v in by.values())
+
+def test_quantiles_without_values(spark):
+    df = spark.createDataFrame([(None,)], "x DOUBLE")
+    assert exact_quantiles(df, "x", [0.5]) == (None, [None], 0)
+
+
+def test_holdout_of_a_continuous_target(spark):
+    rows = [(k, 1, ((k * 7919) % 3001) / 7, 2000) for k in range(3001)]
+    assert run(spark, rows, 1, "0.1") == brute_force(rows, 1, "0.1")
