@@ -95,7 +95,7 @@ class Cascade:
 
 
 def build_cascade(listed: DataFrame, others: DataFrame, n_others: int) -> Cascade:
-    """The cascade that tells the ``key`` values of ``listed`` from those of ``others``.
+    """The cascade that tells the ``key`` values of ``listed`` from all others in ``others``.
 
     ``others`` may be as large as the corpus and is read once; about as many of its keys pass the
     first level as there are listed keys, and only those are looked at again. ``n_others`` sizes
@@ -106,7 +106,7 @@ def build_cascade(listed: DataFrame, others: DataFrame, n_others: int) -> Cascad
         return Cascade(())
     share = min(0.5, math.sqrt(0.5) * n_listed / max(1, n_others))
     levels = [_bloom(listed, n_listed, share, 0)]
-    inside, outside = listed, others.where(levels[0].holds(F.col("key"))).distinct()
+    inside, outside = listed, others.where(levels[0].holds(F.col("key"))).distinct().join(listed, "key", "left_anti")
     while True:
         passed = [row["key"] for row in outside.collect()]  # about as many as there are listed keys, halved at every level
         if not passed:
@@ -139,12 +139,14 @@ def url_verdicts(pages: DataFrame, rules: dict[str, str] | None = None) -> DataF
     ``rules`` maps ``host/path`` to ``allow`` or ``block``. A rule fits its host and all subdomains
     if the path begins with the rule's path. Returns page_id, host, path, rule (null if none fits)
     and verdict; pages that no rule lists are allowed. A null url, or one without ``://``, has an
-    empty host and path and is allowed. Repeated rows are judged one by one.
+    empty host and path and is allowed. Of equally long rules, the last in alphabetical order counts.
+    Repeated rows are judged one by one.
     """
     rules = DEFAULT_RULES if rules is None else rules
     spark = pages.sparkSession
     lengths = sorted({len(rule) - rule.index("/") for rule in rules})
-    suffixes = F.expr("transform(sequence(1, size(split(host, '[.]'))), i -> array_join(slice(split(host, '[.]'), i, size(split(host, '[.]'))), '.'))")
+    labels = max((rule[: rule.index("/")].count(".") + 1 for rule in rules), default=1)  # longer ends of a host fit no rule
+    suffixes = F.array_distinct(F.array(*[F.substring_index("host", ".", -n) for n in range(1, labels + 1)]))
     heads = F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths]) if lengths else F.array().cast("array<string>")
     keys = F.flatten(F.transform(suffixes, lambda s: F.transform(F.array_compact(heads), lambda p: F.concat(s, p))))
     parts = with_host_and_path(pages).withColumn("keys", keys)
@@ -152,7 +154,7 @@ def url_verdicts(pages: DataFrame, rules: dict[str, str] | None = None) -> DataF
     listed, blocked = key_table(spark, list(rules)), [rule for rule, verdict in rules.items() if verdict == "block"]
     universe = parts.select(F.explode("keys").alias("key"))
     n_others = universe.agg(F.approx_count_distinct("key")).first()[0]
-    fits = build_cascade(listed, universe.join(listed, "key", "left_anti"), n_others)
+    fits = build_cascade(listed, universe, n_others)
     allowed = [rule for rule, verdict in rules.items() if verdict != "block"]
     blocks = build_cascade(key_table(spark, blocked), key_table(spark, allowed), len(allowed))
 
