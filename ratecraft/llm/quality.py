@@ -21,10 +21,13 @@ from ratecraft.llm.samples import labelled_sample, sigmoid
 PIECE = 2048  # bytes compressed at a time, so that a long text is judged like a short one
 
 
-def build_dictionary(texts: list[str], size: int) -> bytes:
-    """A dictionary of about ``size`` bytes; from very few texts, the texts themselves."""
-    pieces = [data[i : i + PIECE] for data in map(str.encode, texts) for i in range(0, min(len(data), 4 * PIECE), PIECE)]
-    pieces = pieces[: 60 * size // PIECE]
+def build_dictionary(texts: list[str], size: int, most: int = 1000) -> bytes:
+    """A dictionary of about ``size`` bytes; from very few texts, the texts themselves.
+
+    It is built from about ``most`` pieces of ``PIECE`` bytes, taken evenly from all the texts, ends included.
+    """
+    pieces = [data[i : i + PIECE] for data in map(str.encode, texts) for i in range(0, len(data), PIECE)]
+    pieces = pieces[:: max(1, round(len(pieces) / most))]
     try:
         return zstandard.train_dictionary(size, pieces).as_bytes()
     except zstandard.ZstdError:
@@ -66,10 +69,13 @@ class QualityModel:
         return sigmoid(np.c_[np.ones(len(x)), (x - self.mean) / self.scale] @ self.weights)
 
 
-def fit_quality(sample: pd.DataFrame, dictionary_bytes: int = 1 << 15) -> QualityModel:
-    """Fit on ``sample`` (text, y): one half builds the dictionaries, the other calibrates the score."""
+def fit_quality(sample: pd.DataFrame, dictionary_bytes: int = 1 << 15, pieces: int = 1000) -> QualityModel:
+    """Fit on ``sample`` (text, y): one half builds the dictionaries, the other calibrates the score.
+
+    Each dictionary learns from about ``pieces`` pieces of its texts.
+    """
     build, rest = sample.iloc[::2], sample.iloc[1::2]
-    bad, good = (build_dictionary(build["text"][build["y"] == y].tolist(), dictionary_bytes) for y in (0, 1))
+    bad, good = (build_dictionary(build["text"][build["y"] == y].tolist(), dictionary_bytes, pieces) for y in (0, 1))
     sizes = Sizes(bad, good)
     x = np.array([sizes.features(t) for t in rest["text"]]).reshape(-1, 4)
     y = rest["y"].to_numpy(float)
@@ -88,7 +94,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: DataFrame, per
 
     The model is fitted on the driver, on at most ``per_class`` rows of ``learn_from`` for each value
     of ``labels.quality``, with texts of at most ``max_chars`` characters. All texts are scored whole; a
-    null text counts as empty. Without labelled rows every score is 0.5.
+    null text counts as empty, and repeated rows are scored one by one. Without labelled rows every score is 0.5.
     """
     model = fit_quality(labelled_sample(learn_from, labels, "quality", per_class, max_chars))
 
