@@ -7,9 +7,11 @@ difference between the two scores is penalised. So a neutral mention of a group
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -45,10 +47,18 @@ def word_parts(word: str) -> set[str]:
     return {spaced, *(spaced[i : i + n] for n in (4, 5, 6) for i in range(len(spaced) - n + 1))}
 
 
+@lru_cache(maxsize=8)
+def _partners(terms: tuple[tuple[str, ...], ...]) -> tuple[re.Pattern, dict[str, str]]:
+    """A pattern that finds the groups, also next to punctuation, and for each the next one of its list."""
+    other = {a: b for names in terms for a, b in zip(names, (*names[1:], names[0]))}
+    return re.compile(rf"\b(?:{'|'.join(map(re.escape, other))})\b" if other else r"(?!)"), other
+
+
 def swapped(words: list[str], terms: tuple[tuple[str, ...], ...]) -> list[str] | None:
     """The words with each group replaced by the next one of its list; None if no group is named."""
-    other = {a: b for names in terms for a, b in zip(names, (*names[1:], names[0]))}
-    return [other.get(w, w) for w in words] if any(w in other for w in words) else None
+    named, other = _partners(terms)
+    changed, n = named.subn(lambda m: other[m[0]], " ".join(words))
+    return changed.split(" ") if n else None
 
 
 @dataclass(frozen=True)
@@ -92,8 +102,7 @@ def choose_parts(texts: list[list[str]], y: np.ndarray, terms: tuple[tuple[str,
     clean, toxic = seen[0] / (y == 0).sum(), seen[1] / (y == 1).sum()
     contrast = np.where((toxic > clean) & (seen[1] > 1), (toxic - clean) ** 2 / (toxic + clean + 0.01), 0).astype(np.float32)
     least = max(float(np.partition(contrast, -n_parts)[-n_parts]), 1e-9)
-    names = {w for group in terms for w in group}.intersection(hashed)
-    parts = {f" {w} " for w in names}
+    parts = {f" {w} " for w in hashed if swapped([w], terms)}
     for word, at in hashed.items():
         if (contrast[at] >= least).any():
             parts.update(p for p in word_parts(word) if contrast[zlib.crc32(p.encode()) % BUCKETS] >= least)
@@ -160,14 +169,18 @@ def toxicity(model: ToxicityModel) -> Column:
     return score(F.coalesce("text", F.lit("")))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: DataFrame, per_class: int = 5000, max_chars: int = 20_000) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, labels: DataFrame, learn_from: DataFrame, per_class: int = 5000, max_chars: int = 20_000,
+    terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
+) -> DataFrame:
     """(doc_id, score): the probability that each text of ``docs`` (doc_id, text) is toxic.
 
     The model is fitted on the driver, on at most ``per_class`` rows of ``learn_from`` for each value
     of ``labels.toxic``, with texts of at most ``max_chars`` characters. All texts are scored whole; a
-    null text counts as empty. Without labelled rows of both kinds every score is 0.5.
+    null text counts as empty, and repeated rows are scored one by one. ``terms`` lists the groups, in
+    lower case, that may take each other's place. Without labelled rows of both kinds every score is 0.5.
     """
-    model = fit_toxicity(labelled_sample(learn_from, labels, "toxic", per_class, max_chars))
+    model = fit_toxicity(labelled_sample(learn_from, labels, "toxic", per_class, max_chars), terms)
     return docs.select("doc_id", toxicity(model).alias("score"))
 
 

@@ -15,8 +15,8 @@ from rows import documents, odd_texts, words
 from ratecraft.llm import queries
 from ratecraft.llm.context_tree import text_scores
 from ratecraft.llm.embeddings import vector_links
-from ratecraft.llm.quality import score_quality
-from ratecraft.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
+from ratecraft.llm.quality import build_dictionary, score_quality
+from ratecraft.llm.toxicity import IDENTITY_TERMS, fit_toxicity, score_toxicity, swapped, without_toxic
 from ratecraft.llm.url_rules import URL_VERDICTS_SQL, url_verdicts
 
 
@@ -189,3 +189,24 @@ def test_filter_cascade_is_exact_for_a_long_list(spark):
     rules = {f"h{i}.org/": "block" if i % 2 else "allow" for i in range(0, 5000, 7)}
     got = {r.page_id: (r.rule, r.verdict) for r in url_verdicts(frame, rules).collect()}
     assert got == {i: (f"h{i}.org/", "block" if i % 2 else "allow") if i % 7 == 0 else (None, "allow") for i in range(5000)}
+
+
+def test_long_hosts_are_judged_by_their_ends(spark):
+    urls = [f"http://{'a.' * 10_000}{end}" for end in ("example.net/en/x", "b.net/", "org/de/")]
+    frame = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_verdicts(frame).collect()}
+    assert got == {0: ("example.net/en/", "allow"), 1: ("net/", "block"), 2: (None, "allow")}
+
+
+def test_groups_are_swapped_beside_punctuation():
+    assert swapped(["(muslims,", "too.", "womens"], IDENTITY_TERMS) == ["(christians,", "too.", "womens"]
+    assert swapped(["nobody", "named"], IDENTITY_TERMS) is None
+    assert swapped([], IDENTITY_TERMS) is None and swapped(["muslims"], ()) is None
+
+
+def test_quality_learns_from_the_ends_of_texts():
+    # Made-up texts that differ only in their last words.
+    rng = random.Random(3)
+    texts = [(" ".join([*words(rng, 3000), *[f"{'fine' if i % 2 else 'poor'}-{k} ending" for k in range(100)]]), i % 2) for i in range(40)]
+    good = build_dictionary([text for text, y in texts if y], 1 << 15)
+    assert b"fine-" in good and b"poor-" not in good
