@@ -88,7 +88,8 @@ def close_pairs(values: DataFrame, max_distance: int) -> DataFrame:
             if length > 2:
                 chain = chain & (total <= length * max_distance // len(ring))
         chains = chains | chain
-    return one.join(other, ["i", "key"]).where((F.col("a") < F.col("b")) & chains & within).select("a", "b")
+    # Each number has many keys, which Spark's size estimate leaves out: it would send them all through the driver.
+    return one.hint("merge").join(other, ["i", "key"]).where((F.col("a") < F.col("b")) & chains & within).select("a", "b")
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:

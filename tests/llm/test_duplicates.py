@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from rows import documents, odd_texts, words
 
 from ratecraft.llm.exact_copies import EXACT_COPIES_SQL, exact_copies, without_exact_copies
@@ -83,6 +84,11 @@ def test_close_pairs_are_all_pairs_within_the_distance(spark):
         assert got == expected
 
 
+def test_keys_of_close_numbers_are_never_sent_through_the_driver(spark, capsys):
+    close_pairs(spark.range(10).select(F.xxhash64("id").alias("fp")), 4).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_near_copies_match_comparing_all_pairs(spark):
     rng = random.Random(4)
     texts = odd_texts()
