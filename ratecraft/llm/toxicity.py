@@ -121,7 +121,8 @@ def fit_toxicity(
     y = sample["y"].to_numpy(np.float32)
     if len(set(y)) < 2:
         return ToxicityModel((), np.zeros(0), 0.0)
-    texts = [t.lower().split() for t in sample["text"]]
+    shared: dict[str, str] = {}  # each distinct word is held once, however often it occurs
+    texts = [[shared.setdefault(w, w) for w in t.lower().split()] for t in sample["text"]]
     parts = choose_parts(texts, y, terms, n_parts)
     search = finder(parts)
 
