@@ -8,13 +8,17 @@ there. A pass keeps nothing but counts and a sketch of fixed size, however many
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ACCURACY = 2000  # of the sketch: its values lie within one ACCURACY-th of the rows from their places
 
+FEW_VALUES = 10_000  # that many different values, about, are counted one by one
+
 
 def _near(share: float) -> list[float]:
     return [min(1.0, max(0.0, share + shift / ACCURACY)) for shift in (-2, 0, 2)]
@@ -59,14 +63,34 @@ def _narrowed(values: DataFrame, places: dict[int, tuple], near: dict[int, list[
     return found, left
 
 
+def _between(at: float, value: float, following: float) -> float:
+    part = at - math.floor(at)
+    return value if part == 0 or value == following else (1 - part) * value + part * following
+
+
+def _from_counts(values: DataFrame, shares: Sequence[float]) -> tuple[float, list[float], int]:
+    """The result of ``exact_quantiles`` for a column with few different values, from how often each occurs."""
+    counts = sorted(map(tuple, values.groupBy("value").agg(F.count("*")).collect()))
+    points, upto = [value for value, _ in counts], list(accumulate(count for _, count in counts))
+
+    def value_at(place: int) -> float:
+        return points[min(bisect_right(upto, place), len(points) - 1)]
+
+    at = [(upto[-1] - 1) * share for share in shares]
+    return points[0], [_between(x, value_at(math.floor(x)), value_at(math.floor(x) + 1)) for x in at], upto[-1]
+
+
 def exact_quantiles(df: DataFrame, column: str, shares: Sequence[float]) -> tuple[float | None, list[float | None], int]:
     """The smallest value, the linearly interpolated quantiles at ``shares``, and how many values there are.
 
     NULL is left out. Equals ``percentile``, which holds every different value at once. Without values
-    all results are None and the count is 0. ``df`` is read twice for each pass: one pass for columns
-    with few different values, such as stars, and about four for a trillion different ones.
+    all results are None and the count is 0. Columns with few different values, such as stars, are
+    counted value by value. For others ``df`` is read twice for each pass, with about four passes for a
+    trillion different values.
     """
     values = df.select(F.col(column).cast("double").alias("value")).where("value is not null")
+    if 0 < values.agg(F.approx_count_distinct("value")).first()[0] <= FEW_VALUES:
+        return _from_counts(values, shares)
     sketch = F.percentile_approx("value", [x for share in shares for x in _near(share)], ACCURACY)
     low, high, n, close = values.agg(F.min("value"), F.max("value"), F.count("*"), sketch).first()
     if not n:
@@ -80,7 +104,5 @@ def exact_quantiles(df: DataFrame, column: str, shares: Sequence[float]) -> tupl
         near = _neighbours(values, left) if left else {}
     quantiles = []
     for x in at:
-        value, following = found[math.floor(x)]
-        part = x - math.floor(x)
-        quantiles.append(value if part == 0 or value == following else (1 - part) * value + part * following)
+        quantiles.append(_between(x, *found[math.floor(x)]))
     return low, quantiles, n

@@ -119,7 +119,7 @@ def stratified_holdout(
         *columns,
         cuts.stratum(F.col("rating")).alias("stratum"),
         order_hash(seed).alias("_h"),
-    ).withColumn("_bucket", F.conv(F.substring("_h", 1, hex_digits), 16, 10).cast("bigint"))
+    ).withColumn("_bucket", F.substring("_h", 1, hex_digits))
 
     # 1. Per stratum, the bucket in which the quota runs out and how much is left there.
     per_bucket = keyed.groupBy("stratum", "_bucket").agg(F.count("*").alias("cnt"))
@@ -138,7 +138,7 @@ def stratified_holdout(
     # 2. Rows outside the boundary buckets: held when their bucket comes first. The boundary
     #    bucket of each stratum is looked up in a literal map so the hash is referenced once.
     boundary_bucket = F.create_map(*[F.lit(x) for s_, (b, _) in boundary.items() for x in (s_, b)]) if boundary else None
-    own = F.element_at(boundary_bucket, F.col("stratum")) if boundary else F.lit(None).cast("bigint")
+    own = F.element_at(boundary_bucket, F.col("stratum")) if boundary else F.lit(None).cast("string")
     in_boundary = F.coalesce(F.col("_bucket") == own, F.lit(False))
     held_before = F.coalesce(F.col("_bucket") < own, F.lit(False))
     out_cols = [*columns, "stratum"]
