@@ -8,6 +8,8 @@ on the catalog before a single join, not on every rating row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,10 +49,17 @@ def rating_year(ratings: DataFrame) -> DataFrame:
     return ratings.select("user_id", "movie_id", "rated_epoch", epoch_year(F.col("rated_epoch")).alias("year_rated"))
 
 
-def prepare_with_title_year(ratings: DataFrame, years: DataFrame, as_of_year: int = AGE_REFERENCE_YEAR) -> DataFrame:
-    """Prepared rows plus ``title_year``, the uncorrected year (kept for the audit)."""
-    rows = clean_ratings(ratings).select("user_id", "movie_id", "rating", epoch_year(F.col("rated_epoch")).alias("year_rated"))
-    return rows.join(years, "movie_id", "left").select(
+def dated_ratings(ratings: DataFrame) -> DataFrame:
+    """The columns of prepared rows that don't follow from the movie."""
+    return clean_ratings(ratings).select("user_id", "movie_id", "rating", epoch_year(F.col("rated_epoch")).alias("year_rated"))
+
+
+def with_movie_columns(rows: DataFrame, years: DataFrame, also: Sequence[str] = (), as_of_year: int = AGE_REFERENCE_YEAR) -> DataFrame:
+    """Prepared rows from dated ratings, and the columns ``also`` of either side.
+
+    ``years`` has one row for each catalog movie, however many ratings there are, so it is sent to all tasks.
+    """
+    return rows.join(F.broadcast(years), "movie_id", "left").select(
         "user_id",
         "movie_id",
         "rating",
@@ -60,10 +69,15 @@ def prepare_with_title_year(ratings: DataFrame, years: DataFrame, as_of_year: in
         "release_year",
         (F.lit(as_of_year) - F.col("release_year")).alias("age"),
         (F.col("year_rated") - F.col("release_year")).alias("rating_lag"),
-        "title_year",
+        *also,
     )
 
 
+def prepare_with_title_year(ratings: DataFrame, years: DataFrame, as_of_year: int = AGE_REFERENCE_YEAR) -> DataFrame:
+    """Prepared rows plus ``title_year``, the uncorrected year (kept for the audit)."""
+    return with_movie_columns(dated_ratings(ratings), years, ["title_year"], as_of_year)
+
+
 def release_year_audit(ratings: DataFrame, years: DataFrame) -> DataFrame:
     """Rated movies with an implausible year, before ('title_year') and after the fixes.
 

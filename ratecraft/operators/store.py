@@ -14,11 +14,15 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
+
 class SharedFiles:
     """Files as Spark itself sees them: any Hadoop filesystem, and the default one where a path has no scheme."""
 
@@ -98,6 +102,16 @@ class TableStore:
     def path(self, name: str) -> str | None:
         return self._committed(name)
 
+    @contextmanager
+    def _open_writers(self) -> Iterator[None]:
+        """Lets a task keep a file open for each partition; else it would sort, and spill, all its rows first."""
+        before = self.spark.conf.get(OPEN_WRITERS)
+        self.spark.conf.set(OPEN_WRITERS, "16")
+        try:
+            yield
+        finally:
+            self.spark.conf.set(OPEN_WRITERS, before)
+
     def table(
         self,
         name: str,
@@ -110,6 +124,8 @@ class TableStore:
             done = f"{self.root}/{name}/attempt-{uuid.uuid4().hex}"
             writer = build().write.mode("errorifexists")
             if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(done)
+                with self._open_writers():
+                    writer.partitionBy(*partition_by).parquet(done)
+            else:
+                writer.parquet(done)
         return self.spark.read.parquet(done)

@@ -4,7 +4,7 @@
 to the shared work folder, keyed by a fingerprint of the input files:
 
 1. the movie catalog (one row per id) and its release-year lookup;
-2. the prepared rating table;
+2. the dated ratings; what follows from the movie is joined in on reading;
 3. the first holdout with its cold-start repair;
 4. the labelled split table, partitioned by split, so that reading only
    'train' or 'test' prunes whole folders;
@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators.catalog import movie_years
-from ratecraft.operators.effects import EffectModel, fit_effects, movie_from_sums
+from ratecraft.operators.effects import EffectModel, fit_effects, movie_from_sums, rated_pairs, user_table
 from ratecraft.operators.joins import null_safe_join
-from ratecraft.operators.prepare import PREPARED_COLUMNS, prepare_with_title_year, release_year_audit
+from ratecraft.operators.prepare import PREPARED_COLUMNS, dated_ratings, release_year_audit, with_movie_columns
 from ratecraft.operators.profile import movie_cells, movie_stats
 from ratecraft.operators.splits import cold_start_repair, stratified_holdout
 from ratecraft.operators.store import TableStore, input_fingerprint
@@ -40,7 +40,8 @@ VALIDATION_LAMBDA = 4.5
 VALIDATION_SEED, VALIDATION_P = 1, "0.1"
 TEST_SEED, TEST_P = 2, "0.2"
 SPLIT_LABELS = ("train", "test", "validation")
-LAYOUT_VERSION = 2
+RATING_COLUMNS = ["user_id", "movie_id", "rating", "year_rated"]  # the others follow from the movie
+LAYOUT_VERSION = 3
 
 
 def _code_digest() -> str:
@@ -97,14 +98,14 @@ class RatingAnalysis:
         return self.store.table("movie_years", lambda: movie_years(self.catalog(), self.table("year_fixes")))
 
     # Prepared rows -----------------------------------------------------------
+    def dated(self) -> DataFrame:
+        """The written rating rows, without the columns that follow from the movie."""
+        return self.store.table("prepared_ratings", lambda: dated_ratings(spread(self.table("ratings"))))
+
     def prepared_with_title_year(self) -> DataFrame:
         """Prepared rows plus the uncorrected title year; the year audit is written alongside."""
-
-        def build() -> DataFrame:
-            return prepare_with_title_year(spread(self.table("ratings")), self.years())
-
         self.store.table("release_year_audit", lambda: release_year_audit(self.table("ratings"), self.years()))
-        return self.store.table("prepared_ratings", build)
+        return with_movie_columns(self.dated(), self.years(), ["title_year"])
 
     def year_audit(self) -> DataFrame:
         self.prepared_with_title_year()
@@ -118,36 +119,38 @@ class RatingAnalysis:
         return self.prepared().where(F.col("rating").isNotNull())
 
     # Splits ----------------------------------------------------------------
-    def first_holdout(self) -> DataFrame:
-        """Frame rows with stratum, held_out (after repair) and repaired."""
-
+    def _first_holdout(self) -> DataFrame:
         def draw() -> DataFrame:
-            return stratified_holdout(self.frame(), VALIDATION_SEED, VALIDATION_P)
+            return stratified_holdout(self.dated().where(F.col("rating").isNotNull()), VALIDATION_SEED, VALIDATION_P)
 
         def build() -> DataFrame:
             return cold_start_repair(self.store.table("first_holdout_draw", draw))
 
         return self.store.table("first_holdout", build)
 
+    def first_holdout(self) -> DataFrame:
+        """Frame rows with stratum, held_out (after repair) and repaired."""
+        return with_movie_columns(self._first_holdout(), self.years(), ["stratum", "held_out", "repaired"])
+
     def split(self) -> DataFrame:
         """Prepared columns plus ``split``: 'train', 'test' or 'validation'."""
 
         def build() -> DataFrame:
-            first = self.first_holdout()
-            validation = first.where(F.col("held_out")).select(*PREPARED_COLUMNS, F.lit("validation").alias("split"))
-            rest = first.where(~F.col("held_out")).select(*PREPARED_COLUMNS)
+            first = self._first_holdout()
+            validation = first.where(F.col("held_out")).select(*RATING_COLUMNS, F.lit("validation").alias("split"))
+            rest = first.where(~F.col("held_out")).select(*RATING_COLUMNS)
             second = stratified_holdout(rest, TEST_SEED, TEST_P)
             labelled = second.select(
-                *PREPARED_COLUMNS, F.when(F.col("held_out"), "test").otherwise("train").alias("split")
+                *RATING_COLUMNS, F.when(F.col("held_out"), "test").otherwise("train").alias("split")
             )
             return validation.unionByName(labelled)
 
-        split = self.store.table("rating_split", build, partition_by=["split"]).select(*PREPARED_COLUMNS, "split")
+        split = self.store.table("rating_split", build, partition_by=["split"])
         # The check leaves a mark, so that a run stopped in between is checked by the next one.
         if not self.store.has("rating_split_checked"):
             check_validation_keys(split)
             self.store.table("rating_split_checked", lambda: self.spark.range(1))
-        return split
+        return with_movie_columns(split, self.years(), ["split"])
 
     def rows(self, *labels: str) -> DataFrame:
         return self.split().where(F.col("split").isin(*labels)).select(*PREPARED_COLUMNS)
@@ -181,16 +184,20 @@ class RatingAnalysis:
         digest = hashlib.sha1(repr(key[0]).encode()).hexdigest()[:12]
         name = f"effects_{third_key}_{digest}"
         store = self.store
-        if all(store.has(f"{name}/{part}") for part in ("mean", "movie_sums", "user", "third")):
+        several = len(key[0]) > 1
+        if all(store.has(f"{name}/{part}") for part in ("mean", "movie_sums", "third", *([] if several else ["user"]))):
             mean = store.read(f"{name}/mean").first()
+            movie = movie_from_sums(store.read(f"{name}/movie_sums"), mean["mu"])
+            rated = rated_pairs(self.train(), movie, mean["mu"], third_key) if several else None
             model = EffectModel(
                 lambdas=list(key[0]),
                 mu=mean["mu"],
                 n_train=mean["n"],
-                movie=movie_from_sums(store.read(f"{name}/movie_sums"), mean["mu"]),
-                user=store.read(f"{name}/user"),
+                movie=movie,
+                user=user_table(rated, key[0]) if several else store.read(f"{name}/user"),
                 third=store.read(f"{name}/third"),
                 third_key=third_key,
+                rated=rated,
             )
         else:
             fitted = fit_effects(
@@ -210,9 +217,10 @@ class RatingAnalysis:
         return model
 
     def model_at(self, lam: float) -> tuple[EffectModel, int]:
-        """A model fitted with penalty ``lam`` and the penalty's place in it; any value will do."""
-        if lam in LAMBDA_GRID:
-            return self.model(), self.grid_index(lam)
+        """A model fitted with penalty ``lam`` alone and the penalty's place in it; any value will do.
+
+        It holds one effect for each user, where the model of the whole grid holds 41.
+        """
         return self.model((float(lam),)), 0
 
     def grid_index(self, lam: float, lambdas: list[float] | None = None) -> int:
