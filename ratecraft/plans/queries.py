@@ -369,19 +369,23 @@ def _grid_model(spark: SparkSession, folder: str) -> E.EffectModel:
     return analysis_for(spark, folder).model()
 
 
+def _plain_model(spark: SparkSession, folder: str) -> E.EffectModel:
+    return analysis_for(spark, folder).model_at(0.0)[0]
+
+
 def movie_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Unshrunk movie effects (penalty 0)."""
-    return E.single_effect_table(_grid_model(spark, folder), "movie", 0)
+    return E.single_effect_table(_plain_model(spark, folder), "movie", 0)
 
 
 def user_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Unshrunk user effects on top of the movie effects."""
-    return E.single_effect_table(_grid_model(spark, folder), "user", 0)
+    return E.single_effect_table(_plain_model(spark, folder), "user", 0)
 
 
 def age_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Unshrunk movie-age effects after movie and user effects."""
-    return E.single_effect_table(_grid_model(spark, folder), "age", 0)
+    return E.single_effect_table(_plain_model(spark, folder), "age", 0)
 
 
 def year_effects(spark: SparkSession, folder: str) -> DataFrame:
@@ -413,7 +417,7 @@ def effects_by_lambda(spark: SparkSession, folder: str) -> DataFrame:
 
 def mean_only_model(spark: SparkSession, folder: str) -> DataFrame:
     """Test error of predicting the train mean everywhere."""
-    model = _grid_model(spark, folder)
+    model = _plain_model(spark, folder)
     return S.mean_only(model.mu, analysis_for(spark, folder).test())
 
 
@@ -426,12 +430,12 @@ def predict_ratings(spark: SparkSession, folder: str, lam: float = 0.0) -> DataF
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Test error of the mean, +movie, +user and +age models (unseen keys unscored)."""
-    return S.compare_nested(_grid_model(spark, folder), analysis_for(spark, folder).test(), 0)
+    return S.compare_nested(_plain_model(spark, folder), analysis_for(spark, folder).test(), 0)
 
 
 def model_comparison_zero_cold_start(spark: SparkSession, folder: str) -> DataFrame:
     """As model_comparison, but a missing effect counts as 0 so every row is scored."""
-    return S.compare_nested(_grid_model(spark, folder), analysis_for(spark, folder).test(), 0, cold_start="zero")
+    return S.compare_nested(_plain_model(spark, folder), analysis_for(spark, folder).test(), 0, cold_start="zero")
 
 
 def lambda_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -477,7 +481,8 @@ def tune_then_validate(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame(
             [], "best_lambda DOUBLE, test_rmse DOUBLE, validation_rmse DOUBLE, n_rows BIGINT, n_scored BIGINT"
         )
-    scored = S.score_at(_grid_model(spark, folder), a.validation(), a.grid_index(best["lambda"]))
+    model, k = a.model_at(best["lambda"])
+    scored = S.score_at(model, a.validation(), k)
     return scored.select(
         F.lit(best["lambda"]).cast("double").alias("best_lambda"),
         F.lit(best["rmse"]).cast("double").alias("test_rmse"),
@@ -610,7 +615,7 @@ def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
     def build() -> DataFrame:
         model = _grid_model(spark, folder)
         k_val = a.grid_index(VALIDATION_LAMBDA)
-        a.store.table(f"model_lambda_{VALIDATION_LAMBDA:g}".replace(".", "p"), lambda: E.effects_long(model, k_val))
+        a.store.table(f"model_lambda_{VALIDATION_LAMBDA:g}".replace(".", "p"), lambda: E.effects_long(*a.model_at(VALIDATION_LAMBDA)))
         grid = [f"k{k}" for k in range(len(model.lambdas))]
         preds = {n: S.prediction(model, k, ["movie", "user", "third"]) for k, n in enumerate(grid)}
         nested = {"mean": [], "movie": ["movie"], "movie_user": ["movie", "user"]}
