@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from ratecraft.operators.effects import fit_effects
 from ratecraft.operators.store import TableStore
 from ratecraft.plans.analysis import RatingAnalysis
 
@@ -32,6 +33,17 @@ def test_rerun_reuses_committed_tables(spark, sf_small):
         assert attempts(root, name) == before
 
 
+def test_shared_tables_hold_no_more_than_the_jobs_need(spark, sf_small):
+    analysis = RatingAnalysis(spark, sf_small, store_root=tempfile.mkdtemp(prefix="pipeline-"))
+    analysis.split()
+    for name in ("prepared_ratings", "first_holdout", "rating_split"):
+        assert not {"title", "genres", "age"} & set(analysis.store.read(name).columns)
+    assert [len(r.effect) for r in analysis.model_at(4.5)[0].user.limit(3).collect()] == [1, 1, 1]
+    kept = []
+    fit_effects(analysis.train(), [0.0, 4.5], materialize=lambda name, df: kept.append(name) or df)
+    assert kept == ["movie_sums", "third"]  # no table with an effect per user and penalty
+
+
 def test_store_builds_once(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
     calls = []
