@@ -84,6 +84,23 @@ def test_similar_items_equal_all_pairs(spark):
     assert sorted(tuple(r) for r in found) == expected
 
 
+def test_pairs_of_movies_are_added_up_without_joining_ratings(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [(u, m, rng.uniform(-2, 2)) for u in range(40) for m in rng.sample(range(12), 6)]
+    tastes = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, e double")
+    whole = similar_items(tastes, 3).collect()
+    monkeypatch.setattr("ratecraft.operators.recommend.RATINGS_AT_ONCE", 50)  # several tasks for each two parts
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = similar_items(tastes, 3)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+        assert sorted(found.collect()) == sorted(whole)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_taste_is_learned_where_it_exists(spark, keep):
     # Made-up users who like the movies with numbers like their own, and others who rate at random.
     rng = random.Random(1)
