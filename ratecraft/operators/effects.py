@@ -10,25 +10,24 @@ age, or rating year), fitted once and in that order:
 mu is not shrunk. A NULL key is an ordinary key: it forms a group and
 matches NULL.
 
-The rating rows are scanned once for any number of penalties:
+Everything follows from a few sums, for any number of penalties:
 
 * per movie, ``s_m = sum(r - mu)`` and ``n_m`` do not depend on lam, so the
   movie effect for every lam is ``s_m / (n_m + lam)``;
-* one aggregation per user sums ``r - mu`` and, per lam, the movie effect
-  of each row; the movie table has one row per catalog movie and is joined
-  in by broadcast;
-* with several penalties the user effects are worked out where the user's
-  rows are, so that only the rows move and never an effect per penalty;
-* the third-key residual sum is ``t_a - sum_m n_ma b_movie - sum_u n_ua
-  b_user``, built from row counts per (movie, key) and per (user, key).
-
-Counting per (user, key) before joining the user effects bounds the rows
-of one user by the number of distinct keys, so a hot user never floods a
-join task; the aggregations combine map-side before any shuffle.
+* a user's effect takes the user's rows with the sums of their movies; the
+  movie table has one row per catalog movie and is joined in by broadcast;
+* the third-key effects take the same rows with the effects of their users.
+
+A user's effects are worked out where the user's rows are, so that only the
+rows move, and never an effect per penalty. Rows are dealt by user, a bounded
+number to each task, before anything is summed up: nearly every row has a user
+and movie of its own, so sums made earlier would be as many as the rows, all
+held in memory by the task that reads them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -38,6 +37,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators.joins import null_safe_join
 
 MAX_LAMBDAS_PER_PASS = 48
+ROWS_AT_ONCE = 2_500_000  # that a task sorts or combines by user, which bounds its memory
 
 
 @dataclass
@@ -47,7 +47,7 @@ class EffectModel:
     movie: movie_id, n, s (sum of r - mu); effect k is s / (n + lambdas[k]).
     user:  user_id, n, effect (array).
     third: <third_key>, n, effect (array).
-    rated: what each user rated, from which all their effects follow; only with several penalties.
+    rated: the train rows, from which all user effects follow; only with several penalties.
     """
 
     lambdas: list[float]
@@ -73,60 +73,65 @@ def _lam(x: float) -> Column:
     return F.lit(float(x))
 
 
+def placed_by_user(rows: DataFrame, user_key: str, n_rows: int) -> DataFrame:
+    """``rows``, about ``n_rows`` of them, dealt by user to as many tasks as they need."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_AT_ONCE))
+    return rows.repartition(tasks, user_key)
+
+
 def movie_from_sums(sums: DataFrame, mu: float | None, movie_key: str = "movie_id") -> DataFrame:
     """movie_id, n, s = sum(r - mu) from per-movie rating sums."""
     mu_lit = F.lit(mu if mu is not None else 0.0)
     return sums.select(movie_key, "n", (F.col("sum_r") - F.col("n") * mu_lit).alias("s"))
 
 
-def rated_pairs(
-    train: DataFrame, movie: DataFrame, mu: float | None, third_key: str, rating: str = "rating",
+def rated_rows(
+    train: DataFrame, movie: DataFrame, mu: float | None, n_train: int, third_key: str, rating: str = "rating",
     user_key: str = "user_id", movie_key: str = "movie_id",
 ) -> DataFrame:
-    """Row count _c and sum _t of r - mu for each (user, movie, third key), with the movie's count _nm and sum _sm."""
-    resid = F.col(rating) - F.lit(mu if mu is not None else 0.0)
-    pairs = train.groupBy(user_key, movie_key, third_key).agg(F.count("*").alias("_c"), F.sum(resid).alias("_t"))
+    """User and third key of each train row, _t = r - mu, and the count _nm and sum _sm of its movie; placed by user."""
+    rows = placed_by_user(train.select(user_key, movie_key, third_key, rating), user_key, n_train)
     stats = movie.select(movie_key, F.col("n").alias("_nm"), F.col("s").alias("_sm"))
-    return null_safe_join(pairs, F.broadcast(stats), [movie_key], "left")
-
-
-def _user_effects(lambdas: Sequence[float], total: Callable[[Column], Column], prefix: str = "") -> list[Column]:
-    """A user's effect for each penalty; ``total`` sums a column of ``rated_pairs`` over the user's rows."""
-    c, t, n_movie, s_movie = (F.col(f"{prefix}{name}") for name in ("_c", "_t", "_nm", "_sm"))
-    return [(total(t) - total(c * s_movie / (n_movie + _lam(x)))) / (total(c) + _lam(x)) for x in lambdas]
+    resid = F.col(rating) - F.lit(mu if mu is not None else 0.0)
+    return null_safe_join(rows, F.broadcast(stats), [movie_key], "left").select(user_key, third_key, resid.alias("_t"), "_nm", "_sm")
 
 
-def _by_user(rows: DataFrame, user_key: str) -> DataFrame:
-    """Rows placed and sorted by user, so that a window adds its terms for each penalty only after that."""
-    return rows.repartition(user_key).sortWithinPartitions(user_key)
+def _user_effects(lambdas: Sequence[float], total: Callable[[Column], Column]) -> list[Column]:
+    """A user's effect for each penalty; ``total`` sums a column of ``rated_rows`` over the user's rows."""
+    t, n_movie, s_movie = map(F.col, ("_t", "_nm", "_sm"))
+    of_movie = [F.when(t.isNotNull(), s_movie / (n_movie + _lam(x))) for x in lambdas]
+    return [(total(t) - total(b)) / (total(F.when(t.isNotNull(), 1)) + _lam(x)) for b, x in zip(of_movie, lambdas)]
 
 
 def user_table(rated: DataFrame, lambdas: Sequence[float], user_key: str = "user_id") -> DataFrame:
     """<user_key>, n and the effect array of each user."""
-    by_user = rated.repartition(user_key).groupBy(user_key)  # moves the pairs, not partial sums for each penalty
-    return by_user.agg(F.sum("_c").alias("n"), F.array(*_user_effects(lambdas, F.sum)).alias("effect"))
+    return rated.groupBy(user_key).agg(F.count("*").alias("n"), F.array(*_user_effects(lambdas, F.sum)).alias("effect"))
 
 
 def with_user_effects(model: EffectModel, rows: DataFrame) -> DataFrame:
-    """``rows`` with ``_bu``, the effect array of their user, NULL where the user has no train rows."""
+    """``rows`` with ``_bu``, the effect array of their user, NULL where the user has no train rows.
+
+    ``rows`` have the count _nm and the sum _sm of their movie.
+    """
     user = Window.partitionBy(model.user_key)
     both = rows.withColumn("_given", F.lit(True)).unionByName(
-        model.rated.select(model.user_key, *[F.col(c).alias(f"_rated{c}") for c in ("_c", "_t", "_nm", "_sm")]), allowMissingColumns=True
+        model.rated.select(model.user_key, "_t", "_nm", "_sm"), allowMissingColumns=True
     )
-
-    effects = _user_effects(model.lambdas, lambda value: F.sum(value).over(user), "_rated")
-    found = _by_user(both, model.user_key).withColumn("_bu", F.when(F.sum("_rated_c").over(user).isNotNull(), F.array(*effects)))
+    # Sorted first, so that the window adds its terms for each penalty only after that.
+    placed = placed_by_user(both, model.user_key, model.n_train).sortWithinPartitions(model.user_key)
+    effects = _user_effects(model.lambdas, lambda value: F.sum(value).over(user))
+    found = placed.withColumn("_bu", F.when(F.count("_t").over(user) > 0, F.array(*effects)))
     return found.where("_given").select(*rows.columns, "_bu")
 
 
 def _third_sums(rated: DataFrame, lambdas: Sequence[float], user_key: str, third_key: str) -> DataFrame:
     """For each third key, n, t and per penalty the sum c_k of the movie and user effects of its rows."""
     of_user = _user_effects(lambdas, lambda value: F.sum(value).over(Window.partitionBy(user_key)))
-    rows = _by_user(rated, user_key).select("*", *[b.alias(f"_b{k}") for k, b in enumerate(of_user)])
+    rows = rated.sortWithinPartitions(user_key).select("*", *[b.alias(f"_b{k}") for k, b in enumerate(of_user)])
     explained = [
-        F.sum(F.col("_c") * (F.col("_sm") / (F.col("_nm") + _lam(x)) + F.col(f"_b{k}"))).alias(f"c_{k}") for k, x in enumerate(lambdas)
+        F.sum(F.col("_sm") / (F.col("_nm") + _lam(x)) + F.col(f"_b{k}")).alias(f"c_{k}") for k, x in enumerate(lambdas)
     ]
-    return rows.groupBy(third_key).agg(F.sum("_c").alias("n"), F.sum("_t").alias("t"), *explained)
+    return rows.groupBy(third_key).agg(F.count("*").alias("n"), F.sum("_t").alias("t"), *explained)
 
 
 def fit_effects(
@@ -151,76 +156,20 @@ def fit_effects(
     if len(lambdas) > MAX_LAMBDAS_PER_PASS:
         names = {"third_key": third_key, "rating": rating, "user_key": user_key, "movie_key": movie_key}
         return _fit_in_passes(train, lambdas, keep, names)
-    K = len(lambdas)
     # Rating sums per movie come first; mu follows from that small table, not another scan.
     sums = keep("movie_sums", train.groupBy(movie_key).agg(F.count("*").alias("n"), F.sum(rating).alias("sum_r")))
     stats = sums.agg(F.try_divide(F.sum("sum_r"), F.sum("n")).alias("mu"), F.sum("n").alias("n")).first()
     mu, n_train = stats["mu"], stats["n"] or 0
-    mu_lit = F.lit(mu if mu is not None else 0.0)
-    resid = F.col(rating) - mu_lit
-
     movie = movie_from_sums(sums, mu, movie_key)
-    movie_stats = F.broadcast(movie.select(movie_key, F.col("n").alias("_nm"), F.col("s").alias("_sm")))  # catalog-sized
-
-    def movie_effect(k: int) -> Column:
-        return F.col("_sm") / (F.col("_nm") + _lam(lambdas[k]))
-
-    def third_table(sums: DataFrame) -> DataFrame:
-        effects = [(F.col("t") - F.col(f"c_{k}")) / (F.col("n") + _lam(lambdas[k])) for k in range(K)]
-        return keep("third", sums.select(third_key, "n", F.array(*effects).alias("effect")))
-
-    if K > 1:
-        rated = rated_pairs(train, movie, mu, third_key, rating, user_key, movie_key)
-        third = third_table(_third_sums(rated, lambdas, user_key, third_key))
-        user = user_table(rated, lambdas, user_key)
-        return EffectModel(lambdas, mu, n_train, movie, user, third, third_key, movie_key, user_key, rated)
-
-    # User effects: one aggregation over the rows, each row carrying its movie's effects.
-    with_movie = null_safe_join(train.select(user_key, movie_key, resid.alias("_r")), movie_stats, [movie_key], "left")
-    user_sums = with_movie.groupBy(user_key).agg(
-        F.count("*").alias("n"),
-        F.sum("_r").alias("t"),
-        *[F.sum(movie_effect(k)).alias(f"bm_{k}") for k in range(K)],
-    )
-    user_effects = [(F.col("t") - F.col(f"bm_{k}")) / (F.col("n") + _lam(lambdas[k])) for k in range(K)]
-    user = keep("user", user_sums.select(user_key, "n", F.array(*user_effects).alias("effect")))
-
-    # Third-key effects from two small tables: per (movie, key) and per (user, key).
-    per_movie_third = null_safe_join(
-        train.groupBy(movie_key, third_key).agg(F.count("*").alias("_c"), F.sum(resid).alias("_t")),
-        movie_stats,
-        [movie_key],
-        "left",
-    ).select(third_key, F.col("_c").alias("_n"), "_t", *[(F.col("_c") * movie_effect(k)).alias(f"c_{k}") for k in range(K)])
-    per_user_third = null_safe_join(
-        train.groupBy(user_key, third_key).agg(F.count("*").alias("_c")),
-        user.select(user_key, F.col("effect").alias("_bu")),
-        [user_key],
-        "left",
-    ).select(
-        third_key,
-        F.lit(0).cast("bigint").alias("_n"),
-        F.lit(0.0).alias("_t"),
-        *[(F.col("_c") * F.col("_bu")[k]).alias(f"c_{k}") for k in range(K)],
-    )
-    third_sums = per_movie_third.unionByName(per_user_third).groupBy(third_key).agg(
-        F.sum("_n").alias("n"),
-        F.sum("_t").alias("t"),
-        *[F.sum(f"c_{k}").alias(f"c_{k}") for k in range(K)],
-    )
-    third = third_table(third_sums)
-
-    return EffectModel(
-        lambdas=lambdas,
-        mu=mu,
-        n_train=n_train,
-        movie=movie,
-        user=user,
-        third=third,
-        third_key=third_key,
-        movie_key=movie_key,
-        user_key=user_key,
-    )
+    rated = rated_rows(train, movie, mu, n_train, third_key, rating, user_key, movie_key)
+    user = user_table(rated, lambdas, user_key)
+    if len(lambdas) == 1:
+        user, rows = keep("user", user), None
+    else:
+        rows = rated
+    third_effects = [(F.col("t") - F.col(f"c_{k}")) / (F.col("n") + _lam(x)) for k, x in enumerate(lambdas)]
+    third = keep("third", _third_sums(rated, lambdas, user_key, third_key).select(third_key, "n", F.array(*third_effects).alias("effect")))
+    return EffectModel(lambdas, mu, n_train, movie, user, third, third_key, movie_key, user_key, rows)
 
 
 def _fit_in_passes(

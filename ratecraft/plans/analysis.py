@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators.catalog import movie_years
-from ratecraft.operators.effects import EffectModel, fit_effects, movie_from_sums, rated_pairs, user_table
+from ratecraft.operators.effects import EffectModel, fit_effects, movie_from_sums, rated_rows, user_table
 from ratecraft.operators.joins import null_safe_join
 from ratecraft.operators.prepare import PREPARED_COLUMNS, dated_ratings, release_year_audit, with_movie_columns
 from ratecraft.operators.profile import movie_cells, movie_stats
@@ -188,7 +188,7 @@ class RatingAnalysis:
         if all(store.has(f"{name}/{part}") for part in ("mean", "movie_sums", "third", *([] if several else ["user"]))):
             mean = store.read(f"{name}/mean").first()
             movie = movie_from_sums(store.read(f"{name}/movie_sums"), mean["mu"])
-            rated = rated_pairs(self.train(), movie, mean["mu"], third_key) if several else None
+            rated = rated_rows(self.train(), movie, mean["mu"], mean["n"], third_key) if several else None
             model = EffectModel(
                 lambdas=list(key[0]),
                 mu=mean["mu"],

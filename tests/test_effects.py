@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from ratecraft.operators.effects import effects_long, fit_effects, single_effect_table
+from ratecraft.operators.effects import effects_long, fit_effects, placed_by_user, single_effect_table
 from ratecraft.operators.scoring import compare_nested, mean_only, predict_rows, score_at, score_grid
 
 ROWS = "split STRING, user_id BIGINT, movie_id BIGINT, age INT, rating DOUBLE"
@@ -132,3 +132,23 @@ def test_skewed_keys_match_direct_computation(spark):
     for factor, expected in (("movie", bm), ("user", bu), ("age", ba)):
         got = effects(model, factor, 1)
         assert got == pytest.approx(expected.to_dict(), abs=1e-12)
+
+
+def below_exchange(df, key):
+    """The part of a plan that runs before rows move to the task of their ``key``."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan[plan.rindex(f"Exchange hashpartitioning({key}#") :]
+
+
+@pytest.mark.parametrize("lambdas", [[0.5], [0.0, 0.5]])
+def test_tasks_that_read_rows_hold_no_sums_by_user(frames, lambdas):
+    train, test = frames
+    model = fit_effects(train, lambdas)
+    for df in (model.user, model.third):
+        assert "Aggregate(keys=[user_id#" not in below_exchange(df, "user_id")
+
+
+def test_tasks_by_user_grow_in_number_not_in_size(spark):
+    rows = spark.range(10).withColumnRenamed("id", "user_id")
+    few, many = (placed_by_user(rows, "user_id", n).rdd.getNumPartitions() for n in (10, 1_000_000_000))
+    assert few == spark.sparkContext.defaultParallelism and many == 400
