@@ -144,7 +144,7 @@ def below_exchange(df, key):
 def test_tasks_that_read_rows_hold_no_sums_by_user(frames, lambdas):
     train, test = frames
     model = fit_effects(train, lambdas)
-    for df in (model.user, model.third):
+    for df in (model.user, model.third, score_grid(model, test)):
         assert "Aggregate(keys=[user_id#" not in below_exchange(df, "user_id")
 
 
