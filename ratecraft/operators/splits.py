@@ -10,13 +10,14 @@ one task. Instead:
 
 1. count rows per (stratum, hash bucket), where a bucket is a prefix of the
    hash, and find per stratum the single bucket where the quota runs out;
-2. rows in earlier buckets are held out and later ones are not, by a
-   filter on literals;
-3. only the boundary bucket is ranked, after collapsing identical rows into
+2. only the boundary bucket is ranked, after collapsing identical rows into
    (row, copies), so a hot group of copies is one entry, not one task's
    worth of rows; this ranking (about sqrt(n) entries) is cached because
-   both the split groups and the labelled rows read it;
-4. if the quota ends inside such a group, its held and kept copies are
+   several steps read it;
+3. the ranking gives the hash at which the quota runs out, and one pass over
+   the rows compares theirs with it;
+4. if the quota ends between rows with the same hash, those are looked up in
+   the ranking. If it ends inside a group of copies, the held and kept ones are
    regenerated with ``spark.range``, which spreads them over many tasks.
 """
 
@@ -135,18 +136,17 @@ def stratified_holdout(
     )
     boundary = {r["stratum"]: (r["_bucket"], r["need"]) for r in boundary_rows}
 
-    # 2. Rows outside the boundary buckets: held when their bucket comes first. The boundary
-    #    bucket of each stratum is looked up in a literal map so the hash is referenced once.
-    boundary_bucket = F.create_map(*[F.lit(x) for s_, (b, _) in boundary.items() for x in (s_, b)]) if boundary else None
-    own = F.element_at(boundary_bucket, F.col("stratum")) if boundary else F.lit(None).cast("string")
-    in_boundary = F.coalesce(F.col("_bucket") == own, F.lit(False))
-    held_before = F.coalesce(F.col("_bucket") < own, F.lit(False))
     out_cols = [*columns, "stratum"]
-    outside = keyed.where(~in_boundary).select(*out_cols, held_before.alias("held_out"))
     if not boundary:
-        return outside
+        return keyed.select(*out_cols, F.lit(False).alias("held_out"))
 
-    # 3. Boundary buckets: identical rows collapse into one entry with a copy count.
+    def by_stratum_value(values: dict[int, str]) -> Column:
+        """A literal for each stratum, so that the hash is referenced once."""
+        return F.element_at(F.create_map(*[F.lit(x) for item in values.items() for x in item]), F.col("stratum"))
+
+    in_boundary = F.coalesce(F.col("_bucket") == by_stratum_value({s: b for s, (b, _) in boundary.items()}), F.lit(False))
+
+    # 2. Boundary buckets: identical rows collapse into one entry with a copy count.
     group_cols = ["stratum", "_h", *columns]
     order = [F.col("_h"), *[F.col(c).asc_nulls_first() for c in ORDER_TIEBREAK if c in columns]]
     order += [F.col(c).asc_nulls_first() for c in columns if c not in ORDER_TIEBREAK]
@@ -161,16 +161,31 @@ def stratified_holdout(
         .withColumn("_held", F.least(F.greatest(need - (F.col("_upto") - F.col("_copies")), F.lit(0)), F.col("_copies")))
         .cache()
     )
+    # 3. All rows with a smaller hash than the first entry that isn't held are held, and none with a larger one.
+    ends = ranked.groupBy("stratum").agg(
+        F.min(F.when(F.col("_held") < F.col("_copies"), F.col("_h"))).alias("first_kept"),
+        F.max(F.when(F.col("_held") > 0, F.col("_h"))).alias("last_held"),
+    ).collect()
+    past_bucket = "g"  # sorts after every hex digit
+    first_kept = {r["stratum"]: r["first_kept"] or boundary[r["stratum"]][0] + past_bucket for r in ends}
+    held = F.coalesce(F.col("_h") < by_stratum_value(first_kept), F.lit(False)).alias("held_out")
+    shared = {r["stratum"]: r["first_kept"] for r in ends if r["first_kept"] == r["last_held"]}
+    if not shared:
+        return keyed.select(*out_cols, held)
+
+    # 4. The quota ends between rows of one user and movie, which have the same hash: they are looked up.
+    at_end = F.coalesce(F.col("_h") == by_stratum_value(shared), F.lit(False))
+    ranked = ranked.where(at_end)
     whole = ranked.where((F.col("_held") == 0) | (F.col("_held") == F.col("_copies")))
-    boundary_rows_out = null_safe_join(
-        keyed.where(in_boundary).select(*group_cols),
+    looked_up = null_safe_join(
+        keyed.where(at_end).select(*group_cols),
         whole.select(*group_cols, (F.col("_held") > 0).alias("held_out")),
         group_cols,
         "inner",
     ).select(*out_cols, "held_out")
+    result = keyed.where(~at_end).select(*out_cols, held).unionByName(looked_up)
 
-    # 4. At most one group per stratum is split between held and kept copies.
-    result = outside.unionByName(boundary_rows_out)
+    # At most one group of copies per stratum is split between held and kept ones.
     schema = keyed.select(*out_cols).schema
     for row in ranked.where((F.col("_held") > 0) & (F.col("_held") < F.col("_copies"))).collect():
         literal = [F.lit(row[c]).cast(schema[c].dataType).alias(c) for c in out_cols]

@@ -93,6 +93,18 @@ def test_boundary_inside_a_hot_group_of_copies(spark):
     assert 0 < held_hot <= 300
 
 
+def test_rows_are_labelled_in_one_pass(spark):
+    rows = [(user, 1, 0.5 * (user % 10 + 1), 2000) for user in range(300)]
+    held = stratified_holdout(spark.createDataFrame(rows, SCHEMA), 1, 0.1)
+    assert "Union" not in held._jdf.queryExecution().optimizedPlan().toString()
+    assert run(spark, rows, 1, 0.1) == brute_force(rows, 1, 0.1)
+
+
+def test_quota_ends_between_ratings_of_one_user_and_movie(spark):
+    rows = [(1, 1, 3.0, year) for year in range(1990, 2010)] + [(1, 1, 3.0, 1995)] * 3
+    assert run(spark, rows, 1, 0.3) == brute_force(rows, 1, 0.3)
+
+
 def test_cold_start_repair_one_pass_with_null_keys(spark):
     df = spark.createDataFrame(
         [
