@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from ratecraft.operators.factors import taste_scores
-from ratecraft.operators.joint import fit_joint_effects
+from ratecraft.operators.joint import fit_joint_effects, rating_totals
 from ratecraft.operators.recommend import recommend_unrated, similar_items
 from ratecraft.operators.store import TableStore
 from ratecraft.sources.current import CurrentRatings
@@ -48,6 +48,13 @@ def test_joint_effects_are_the_least_squares(spark, keep, lam):
     assert sum(r.n for k, r in found.items() if k[0] == "user") == 900
 
 
+def test_rated_titles_are_kept_as_plain_numbers(spark, keep):
+    rows = [(1, 10, 30, 5.0), (1, 10, 30, 4.0), (1, 20, None, 3.0), (2, None, None, 1.0)]
+    users = rating_totals(spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, age INT, rating DOUBLE"), keep).users
+    assert {name: kind for name, kind in users.dtypes if name in ("title", "times")} == {"title": "array<int>", "times": "array<bigint>"}
+    assert {r.user_id: (r.n, r.s, sorted(zip(r.title, r.times))) for r in users.collect()} == {1: (3, 12.0, [(1, 2), (2, 1)]), 2: (1, 1.0, [(0, 1)])}
+
+
 def test_joint_effects_without_rows(spark, keep):
     train = spark.createDataFrame([], "user_id bigint, movie_id bigint, age int, rating double")
     assert [tuple(r) for r in fit_joint_effects(train, 4.5, keep).collect()] == [("mean", None, None, 0)]
