@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators.joins import null_safe_join
 
 MAX_LAMBDAS_PER_PASS = 48
-ROWS_AT_ONCE = 2_500_000  # that a task sorts or combines by user, which bounds its memory
+ROWS_AT_ONCE = 500_000  # that a task sorts or combines by user, which bounds its memory
 
 
 @dataclass

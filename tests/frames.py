@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB results as multisets of rows."""
+"""Helpers to compare Spark results with DuckDB results as multisets of rows, and to read plans."""
 
 from __future__ import annotations
 
@@ -76,3 +76,9 @@ def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     only_a = [(k, v) for k, v in sa.items() if sb.get(k, 0) != v][:limit]
     only_b = [(k, v) for k, v in sb.items() if sa.get(k, 0) != v][:limit]
     return f"spark-only {only_a}\nduckdb-only {only_b}"
+
+
+def below_exchange(df, key):
+    """The part of a plan that runs before rows move to the task of their ``key``."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan[plan.rindex(f"Exchange hashpartitioning({key}#") :]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from frames import below_exchange
 from pyspark.sql import functions as F
 
 from ratecraft.operators.effects import effects_long, fit_effects, placed_by_user, single_effect_table
@@ -134,12 +135,6 @@ def test_skewed_keys_match_direct_computation(spark):
         assert got == pytest.approx(expected.to_dict(), abs=1e-12)
 
 
-def below_exchange(df, key):
-    """The part of a plan that runs before rows move to the task of their ``key``."""
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    return plan[plan.rindex(f"Exchange hashpartitioning({key}#") :]
-
-
 @pytest.mark.parametrize("lambdas", [[0.5], [0.0, 0.5]])
 def test_tasks_that_read_rows_hold_no_sums_by_user(frames, lambdas):
     train, test = frames
@@ -151,4 +146,4 @@ def test_tasks_that_read_rows_hold_no_sums_by_user(frames, lambdas):
 def test_tasks_by_user_grow_in_number_not_in_size(spark):
     rows = spark.range(10).withColumnRenamed("id", "user_id")
     few, many = (placed_by_user(rows, "user_id", n).rdd.getNumPartitions() for n in (10, 1_000_000_000))
-    assert few == spark.sparkContext.defaultParallelism and many == 400
+    assert few == spark.sparkContext.defaultParallelism and many == 2000
