@@ -30,6 +30,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratecraft.operators.effects import placed_by_user
 from ratecraft.operators.joins import null_safe_join
 from ratecraft.operators.quantiles import exact_quantiles
 
@@ -195,6 +196,18 @@ def stratified_holdout(
     return result
 
 
+def known_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Each value of ``key`` once, with ``_known_<key>`` true.
+
+    Rows are dealt by user before equal users are dropped. The tasks that read rows would otherwise hold
+    up to as many users as they read ratings.
+    """
+    values = rows.select(key)
+    if key == "user_id":
+        values = placed_by_user(values, key, values.count())
+    return values.distinct().withColumn(f"_known_{key}", F.lit(True))
+
+
 def cold_start_repair(holdout: DataFrame, keys: tuple[str, ...] = ("user_id", "movie_id")) -> DataFrame:
     """Return held-out rows with a key unseen among the kept rows; one pass, NULL matches NULL.
 
@@ -206,8 +219,7 @@ def cold_start_repair(holdout: DataFrame, keys: tuple[str, ...] = ("user_id", "m
     held = holdout.where(F.col("held_out"))
     unseen = F.lit(False)
     for k in keys:
-        known = kept.select(k).distinct().withColumn(f"_known_{k}", F.lit(True))
-        held = null_safe_join(held, known, [k], "left")
+        held = null_safe_join(held, known_keys(kept, k), [k], "left")
         unseen = unseen | F.col(f"_known_{k}").isNull()
     held = held.select(
         *[c for c in holdout.columns if c != "held_out"],

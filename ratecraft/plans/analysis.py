@@ -28,7 +28,7 @@ from ratecraft.operators.effects import EffectModel, fit_effects, movie_from_sum
 from ratecraft.operators.joins import null_safe_join
 from ratecraft.operators.prepare import PREPARED_COLUMNS, dated_ratings, release_year_audit, with_movie_columns
 from ratecraft.operators.profile import movie_cells, movie_stats
-from ratecraft.operators.splits import cold_start_repair, stratified_holdout
+from ratecraft.operators.splits import cold_start_repair, known_keys, stratified_holdout
 from ratecraft.operators.store import TableStore, input_fingerprint
 from ratecraft.session import work_root
 from ratecraft.sources.movie_lines import movie_catalog, movie_line_quarantine, parse_movie_lines
@@ -237,8 +237,7 @@ def unknown_validation_keys(split: DataFrame) -> DataFrame:
     rows = split.where(F.col("split") == "validation").select("user_id", "movie_id", "rating")
     unseen = F.lit(False)
     for k in ("user_id", "movie_id"):
-        known = modeling.select(k).distinct().withColumn(f"_known_{k}", F.lit(True))
-        rows = null_safe_join(rows, known, [k], "left")
+        rows = null_safe_join(rows, known_keys(modeling, k), [k], "left")
         unseen = unseen | F.col(f"_known_{k}").isNull()
     return rows.where(unseen).select("user_id", "movie_id", "rating")
 

@@ -9,10 +9,12 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from frames import below_exchange
 from pyspark.sql import functions as F
 
 from ratecraft.operators.quantiles import exact_quantiles
 from ratecraft.operators.splits import cold_start_repair, strata_cuts, stratified_holdout
+from ratecraft.plans.analysis import unknown_validation_keys
 
 SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, year_rated INT"
 
@@ -171,3 +173,11 @@ def test_quantiles_without_values(spark):
 def test_holdout_of_a_continuous_target(spark):
     rows = [(k, 1, ((k * 7919) % 3001) / 7, 2000) for k in range(3001)]
     assert run(spark, rows, 1, "0.1") == brute_force(rows, 1, "0.1")
+
+
+def test_tasks_that_read_rows_hold_no_users(spark):
+    columns = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, held_out BOOLEAN, split STRING"
+    rows = spark.createDataFrame([(1, 1, 3.0, False, "train"), (1, 2, 4.0, True, "validation"), (2, 1, 5.0, True, "validation")], columns)
+    for df in (cold_start_repair(rows), unknown_validation_keys(rows)):
+        assert "Aggregate(keys=[user_id#" not in below_exchange(df, "user_id")
+    assert [(r.user_id, r.movie_id) for r in unknown_validation_keys(rows).orderBy("movie_id").collect()] == [(2, 1), (1, 2)]
